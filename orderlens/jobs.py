@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import checks, enrichment, refresh, staging, summary
+from orderlens.plans import audits, checks, enrichment, refresh, staging, summary
 from orderlens.operators import quality
 from orderlens.sources.raw import RawInputs
 from orderlens.sources.tables import TableStore, scratch_location
@@ -161,3 +161,97 @@ def rows_written_report(spark: SparkSession, source_dir: str, drop_invalid_amoun
     """Rows stored in each of the four tables by a full refresh."""
     result = _refresh(spark, source_dir, drop_invalid_amounts)
     return refresh.rows_written_frame(spark, result)
+
+
+# -- audits ----------------------------------------------------------------
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids and customer ids on more than one raw line."""
+    raw = _raw(spark, source_dir)
+    return audits.duplicate_keys(raw.orders(), raw.customers())
+
+
+def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw order line, accepted or quarantined with its reasons."""
+    return audits.quarantine_orders(_raw(spark, source_dir).orders())
+
+
+def unparseable_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date and amount texts that fail to parse, with counts."""
+    return audits.unparseable_values(_raw(spark, source_dir).orders())
+
+
+def orphan_orders(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Completed and pending staged orders whose customer id matches no customer."""
+    raw = _raw(spark, source_dir)
+    return audits.orphan_orders(staging.stage_orders(raw.orders(), drop_invalid_amounts), raw.customers())
+
+
+def conflicting_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids whose raw lines disagree."""
+    return audits.conflicting_customer_records(_raw(spark, source_dir).customers())
+
+
+def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current record per customer, from the latest-arrived file."""
+    raw = _raw(spark, source_dir)
+    return audits.latest_customers(raw.customers(), raw.ledger())
+
+
+def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current version per order id, from the latest-arrived file."""
+    raw = _raw(spark, source_dir)
+    return audits.latest_orders(raw.orders(), raw.ledger())
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once, identical in every column."""
+    return audits.exact_duplicate_rows(_raw(spark, source_dir).orders())
+
+
+def status_normalization_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw status text and what staging makes of it."""
+    return audits.status_normalization_audit(_raw(spark, source_dir).orders())
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and lengths per raw text column."""
+    raw = _raw(spark, source_dir)
+    return audits.column_profile(raw.orders(), raw.customers())
+
+
+def customer_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order customer ids that match a customer only after trimming and case folding."""
+    raw = _raw(spark, source_dir)
+    return audits.customer_key_variants(raw.orders(), raw.customers())
+
+
+def late_arriving_orders(spark: SparkSession, source_dir: str, max_days: int = 7) -> DataFrame:
+    """Order lines whose file landed more than ``max_days`` after the order date."""
+    raw = _raw(spark, source_dir)
+    return audits.late_arriving_orders(raw.orders(), raw.ledger(), max_days)
+
+
+def file_ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed orders file: lines and defect counts."""
+    raw = _raw(spark, source_dir)
+    return audits.file_ingest_report(raw.orders(), raw.ledger())
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Rows, completed rows and revenue at each layer."""
+    raw = _raw(spark, source_dir)
+    stg = staging.stage_orders(raw.orders(), drop_invalid_amounts)
+    enriched = enrichment.enrich_orders(stg, staging.stage_customers(raw.customers()))
+    return audits.layer_reconciliation(raw.orders(), stg, enriched, summary.customer_summary(enriched))
+
+
+def check_staged_customer_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids on more than one staged customer line."""
+    return audits.check_staged_customer_unique(_customers(spark, source_dir))
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with no order line under their exact id."""
+    raw = _raw(spark, source_dir)
+    return audits.customers_without_orders(raw.orders(), raw.customers())

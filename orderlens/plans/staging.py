@@ -80,7 +80,9 @@ def without_load_time(df: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the staged rows without their load stamp.
-TYPED_ORDERS_SQL = r"""
+def typed_orders_sql(extra: str = "", source: str = "raw_orders", file_id: str = ", file_id") -> str:
+    """Typed order lines in DuckDB; ``extra`` appends further select items."""
+    return r"""
 SELECT order_id, customer_id,
        CASE WHEN length(order_date) = 10
              AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -88,10 +90,13 @@ SELECT order_id, customer_id,
        lower(trim(status, ' ')) AS status,
        CASE WHEN regexp_full_match(trim(amount_usd, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
             THEN try_cast(trim(amount_usd, ' ') AS DOUBLE) END AS order_amount,
-       country_code, file_id
-FROM raw_orders
+       country_code""" + file_id + extra + f"""
+FROM {source}
 """
 
+
+TYPED_ORDERS_SQL = typed_orders_sql()
+
 STAGED_ORDERS_SQL = f"""
 SELECT * FROM ({TYPED_ORDERS_SQL}) AS typed
 WHERE order_amount IS NOT NULL AND order_amount <> 0
