@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import audits, checks, enrichment, refresh, staging, summary
+from orderlens.plans import analytics, audits, checks, enrichment, refresh, staging, summary
 from orderlens.operators import quality
 from orderlens.sources.raw import RawInputs
 from orderlens.sources.tables import TableStore, scratch_location
@@ -255,3 +255,96 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with no order line under their exact id."""
     raw = _raw(spark, source_dir)
     return audits.customers_without_orders(raw.orders(), raw.customers())
+
+
+# -- analytics -------------------------------------------------------------
+
+def revenue_by_country(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Completed orders, revenue and customers per country code."""
+    return analytics.revenue_by_country(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def revenue_by_tier(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Customers, completed orders and revenue per tier, from the summary."""
+    return analytics.revenue_by_tier(_summary(spark, source_dir, drop_invalid_amounts))
+
+
+def daily_revenue(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Completed orders, revenue and customers per order date."""
+    return analytics.daily_revenue(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def monthly_revenue_rollup(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Completed orders and revenue per month and tier, with subtotals and a total."""
+    return analytics.monthly_revenue_rollup(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str, k: int = 100,
+                             drop_invalid_amounts: bool = True) -> DataFrame:
+    """The top-k customers by revenue, ties at the cut kept."""
+    return analytics.top_customers_by_revenue(_summary(spark, source_dir, drop_invalid_amounts), k)
+
+
+def customer_rank_in_tier(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Each customer's dense revenue rank and share within their tier."""
+    return analytics.customer_rank_in_tier(_summary(spark, source_dir, drop_invalid_amounts))
+
+
+def order_gaps(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Days between a customer's consecutive completed order dates."""
+    return analytics.order_gaps(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def running_revenue(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Each customer's cumulative completed revenue by date."""
+    return analytics.running_revenue(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str,
+                               drop_invalid_amounts: bool = True) -> DataFrame:
+    """Active customers per month, split into new and returning."""
+    return analytics.new_vs_returning_customers(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """First-month cohorts and how many stay active in later months."""
+    return analytics.cohort_retention(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def status_mix_by_month(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Staged lines per month and status, with shares."""
+    return analytics.status_mix_by_month(_staged(spark, source_dir, drop_invalid_amounts))
+
+
+def cancellation_rate_by_tier(spark: SparkSession, source_dir: str,
+                              drop_invalid_amounts: bool = True) -> DataFrame:
+    """Share of orders cancelled or refunded per tier."""
+    return analytics.cancellation_rate_by_tier(_staged(spark, source_dir, drop_invalid_amounts),
+                                               _customers(spark, source_dir))
+
+
+def order_value_percentiles(spark: SparkSession, source_dir: str,
+                            drop_invalid_amounts: bool = True) -> DataFrame:
+    """Exact median, p90 and p99 of completed amounts per tier."""
+    return analytics.order_value_percentiles(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Recency, frequency and monetary scores for every summarized customer."""
+    return analytics.rfm_scores(_summary(spark, source_dir, drop_invalid_amounts))
+
+
+def revenue_concentration(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Share of revenue from the top 1%, 10% and 50% of customers."""
+    return analytics.revenue_concentration(_summary(spark, source_dir, drop_invalid_amounts))
+
+
+def rolling_7day_revenue(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Daily completed revenue with a trailing seven-day total."""
+    return analytics.rolling_7day_revenue(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def signup_to_first_order(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Days from signup to first completed order."""
+    return analytics.signup_to_first_order(_enriched(spark, source_dir, drop_invalid_amounts),
+                                           _raw(spark, source_dir).customers())
