@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import analytics, audits, checks, enrichment, refresh, staging, summary
+from orderlens.plans import (
+    analytics,
+    approximate,
+    audits,
+    checks,
+    enrichment,
+    history,
+    identity,
+    refresh,
+    staging,
+    summary,
+)
 from orderlens.operators import quality
 from orderlens.sources.raw import RawInputs
 from orderlens.sources.tables import TableStore, scratch_location
@@ -348,3 +359,47 @@ def signup_to_first_order(spark: SparkSession, source_dir: str, drop_invalid_amo
     """Days from signup to first completed order."""
     return analytics.signup_to_first_order(_enriched(spark, source_dir, drop_invalid_amounts),
                                            _raw(spark, source_dir).customers())
+
+
+# -- approximate aggregates and samples ---------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str,
+                                       drop_invalid_amounts: bool = True) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
+    return approximate.approx_distinct_customers_by_month(_staged(spark, source_dir, drop_invalid_amounts))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str,
+                                 drop_invalid_amounts: bool = True) -> DataFrame:
+    """Approximate median, p90 and p99 of completed amounts per tier."""
+    return approximate.approx_order_value_quantiles(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
+def approx_top_customers(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Customers with at least 1% of all completed lines, with estimated counts."""
+    return approximate.approx_top_customers(_staged(spark, source_dir, drop_invalid_amounts))
+
+
+def sample_orders_by_tier(spark: SparkSession, source_dir: str, seed: int = 42,
+                          drop_invalid_amounts: bool = True) -> DataFrame:
+    """Stratified random sample of enriched orders by tier."""
+    return approximate.sample_orders_by_tier(_enriched(spark, source_dir, drop_invalid_amounts), seed)
+
+
+def approx_distinct_order_ids_by_arrival_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and estimated distinct order ids per month of file arrival."""
+    raw = _raw(spark, source_dir)
+    return approximate.approx_distinct_order_ids_by_arrival_month(raw.orders(), raw.ledger())
+
+
+# -- identity and history ----------------------------------------------------
+
+def customer_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids grouped into entities through shared email addresses."""
+    return identity.customer_identity_links(_raw(spark, source_dir).customers())
+
+
+def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier history per customer with validity intervals from file arrivals."""
+    raw = _raw(spark, source_dir)
+    return history.customer_tier_history(raw.customers(), raw.ledger())

@@ -1,0 +1,54 @@
+"""Mergeable heavy-hitter counting.
+
+Each task counts its own values and keeps only those above ``epsilon`` of the
+task's rows, so at most ``1 / epsilon`` rows per task reach the shuffle.  A
+dropped value had at most ``epsilon * n_task`` occurrences in that task, so
+the summed estimate undercounts by at most ``epsilon`` of all rows.  Exact
+per-value counts would shuffle one row per distinct value instead.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SKETCH_SCHEMA = "value STRING, lines BIGINT, is_total BOOLEAN"
+
+
+def _local_heavy_hitters(epsilon: float):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: pd.Series | None = None
+        n = 0
+        for batch in batches:
+            vc = batch["value"].value_counts(dropna=True)
+            n += int(batch["value"].notna().sum())
+            totals = vc if totals is None else totals.add(vc, fill_value=0)
+        rows = []
+        if totals is not None and n > 0:
+            kept = totals[totals > epsilon * n]
+            rows = [(str(v), int(c), False) for v, c in kept.items()]
+        rows.append((None, n, True))
+        yield pd.DataFrame(rows, columns=["value", "lines", "is_total"])
+
+    return count
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, epsilon: float = 0.001) -> DataFrame:
+    """Values with at least ``support`` of all non-NULL rows, with estimated counts.
+
+    Every value with true share >= ``support`` is returned; none below
+    ``support - epsilon``; each estimate is within ``epsilon * total`` below the
+    true count.  Output: ``value``, ``estimated_lines`` (DOUBLE), ``total``.
+    """
+    values = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
+    local = values.mapInPandas(_local_heavy_hitters(epsilon), _SKETCH_SCHEMA)
+    merged = local.groupBy("value", "is_total").agg(F.sum("lines").alias("lines"))
+    total = merged.where(F.col("is_total")).agg(F.sum("lines")).scalar()
+    return (
+        merged.where(~F.col("is_total"))
+        .where(F.col("lines") >= F.lit(support - epsilon) * total)
+        .select("value", F.col("lines").cast("double").alias("estimated_lines"), total.alias("total"))
+    )
