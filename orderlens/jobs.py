@@ -20,6 +20,7 @@ from orderlens.plans import (
     enrichment,
     history,
     identity,
+    models,
     refresh,
     staging,
     summary,
@@ -403,3 +404,26 @@ def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tier history per customer with validity intervals from file arrivals."""
     raw = _raw(spark, source_dir)
     return history.customer_tier_history(raw.customers(), raw.ledger())
+
+
+# -- models ---------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Behaviour segments of summarized customers."""
+    return models.customer_segments(_summary(spark, source_dir, drop_invalid_amounts))
+
+
+def repeat_purchase_model(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Per customer, the chance of another completed order within 90 days of the cutoff."""
+    return models.repeat_purchase_model(_enriched(spark, source_dir, drop_invalid_amounts)).predictions
+
+
+def tier_prediction(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Predicted tiers for customers without a valid one."""
+    return models.tier_prediction(_staged(spark, source_dir, drop_invalid_amounts),
+                                  _customers(spark, source_dir)).predictions
+
+
+def amount_anomaly_model(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Order amounts scored against normal amounts for the customer and country."""
+    return models.amount_anomaly_model(_staged(spark, source_dir, drop_invalid_amounts))
