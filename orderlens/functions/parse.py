@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import trim_spaces
 
-# Exactly four digits, dash, two digits, dash, two digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four digits, dash, two digits, dash, two digits.  ``\z`` is the very
+# end of the text (``$`` would also match before a final line break).
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Optional sign, digits, optional fraction of a dot and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# The same shape with at least one non-zero digit: a number that is not zero.
+NONZERO_DECIMAL_PATTERN = r"^[+-]?(?=[0-9.]*[1-9])[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_iso_date(col: Column) -> Column:
     """The calendar date when the text is exactly YYYY-MM-DD and names a real day, else NULL."""
-    shaped = (F.length(col) == 10) & col.rlike(ISO_DATE_PATTERN)
-    return F.when(shaped, col.try_cast("date"))
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def parse_plain_amount(col: Column) -> Column:
@@ -31,5 +34,13 @@ def parse_plain_amount(col: Column) -> Column:
     Thousands separators, currency signs, exponents and words give NULL.
     """
     text = trim_spaces(col)
-    shaped = text.rlike(PLAIN_DECIMAL_PATTERN) & ~text.contains("\n")
-    return F.when(shaped, text.try_cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
+
+
+def is_nonzero_amount(col: Column) -> Column:
+    """True exactly when ``parse_plain_amount`` gives a number other than zero.
+
+    Checked on the raw text with one pattern, so a filter on it does not
+    repeat the parse that the projection does.
+    """
+    return F.coalesce(trim_spaces(col).rlike(NONZERO_DECIMAL_PATTERN), F.lit(False))

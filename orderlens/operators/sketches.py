@@ -45,10 +45,11 @@ def heavy_hitters(df: DataFrame, column: str, support: float, epsilon: float = 0
     """
     values = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
     local = values.mapInPandas(_local_heavy_hitters(epsilon), _SKETCH_SCHEMA)
-    merged = local.groupBy("value", "is_total").agg(F.sum("lines").alias("lines"))
-    total = merged.where(F.col("is_total")).agg(F.sum("lines")).scalar()
+    merged = local.where(~F.col("is_total")).groupBy("value").agg(F.sum("lines").alias("lines"))
+    # The total is a plain count in the JVM, so the sketch pass runs once.
+    total = values.agg(F.count(F.lit(1))).scalar()
     return (
-        merged.where(~F.col("is_total"))
+        merged
         .where(F.col("lines") >= F.lit(support - epsilon) * total)
         .select("value", F.col("lines").cast("double").alias("estimated_lines"), total.alias("total"))
     )

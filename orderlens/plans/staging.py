@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import full_name, normalize_status, parse_iso_date, parse_plain_amount
+from orderlens.functions.parse import is_nonzero_amount
 
 STAGED_ORDER_COLUMNS = (
     "order_id", "customer_id", "order_date", "status", "order_amount", "country_code", "file_id",
@@ -57,10 +58,9 @@ def stage_orders(
     Columns: order_id, customer_id, order_date DATE, status, order_amount DOUBLE,
     country_code, file_id (when the input has it), loaded_at TIMESTAMP.
     """
-    staged = typed_orders(raw_orders)
     if drop_invalid_amounts:
-        staged = staged.where(valid_amount(F.col("order_amount")))
-    return staged.withColumn("loaded_at", load_time(loaded_at))
+        raw_orders = raw_orders.where(is_nonzero_amount(F.col("amount_usd")))
+    return typed_orders(raw_orders).withColumn("loaded_at", load_time(loaded_at))
 
 
 def stage_customers(raw_customers: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

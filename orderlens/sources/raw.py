@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 ORDER_TEXT_COLUMNS = ("order_id", "customer_id", "order_date", "status", "amount_usd", "country_code")
 CUSTOMER_TEXT_COLUMNS = ("customer_id", "first_name", "last_name", "email", "signup_date", "tier")
-LEDGER_COLUMNS = ("file_id", "file_name", "kind", "arrived_at")
+LEDGER_SCHEMA = "file_id BIGINT, file_name STRING, kind STRING, arrived_at TIMESTAMP"
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -33,18 +33,43 @@ def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...] | Non
     return df.select(*columns)
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A single unsplittable file (one Parquet row group, one gzip CSV) is read by
+    one task, and every narrow step after it would run on that one core.  Such
+    an input is hash partitioned on ``keys`` (which no hot value dominates);
+    hashing needs no sort, unlike a round-robin spread.  Large inputs have far
+    more splits than slots and pass through untouched, so this never adds a
+    shuffle of big data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
+def raw_schema(columns: tuple[str, ...], with_file_id: bool = True) -> str:
+    """DDL of a raw table: the text columns, then ``file_id``."""
+    return ", ".join([f"{c} STRING" for c in columns] + (["file_id BIGINT"] if with_file_id else []))
+
+
 def read_raw_table(
-    spark: SparkSession, path: str, columns: tuple[str, ...], fmt: str = "parquet"
+    spark: SparkSession, path: str, columns: tuple[str, ...], fmt: str = "parquet",
+    with_file_id: bool = True,
 ) -> DataFrame:
-    """A raw table in ``fmt``; text columns come back as strings, ``file_id`` as BIGINT if present."""
+    """A raw table in ``fmt``: text columns as strings, then ``file_id`` as BIGINT.
+
+    Columnar inputs are read with the known schema, so no file footers are
+    opened on the driver to infer it; CSV binds columns by header name.
+    """
     if fmt == "csv":
         df = read_csv_text(spark, path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    cols = [F.col(c).cast("string").alias(c) for c in columns]
-    if "file_id" in df.columns:
-        cols.append(F.col("file_id").cast("long").alias("file_id"))
-    return df.select(*cols)
+        cols = [F.col(c).cast("string").alias(c) for c in columns]
+        if "file_id" in df.columns:
+            cols.append(F.col("file_id").cast("long").alias("file_id"))
+        return df.select(*cols)
+    return spark.read.format(fmt).schema(raw_schema(columns, with_file_id)).load(path)
 
 
 @dataclass(frozen=True)
@@ -70,19 +95,15 @@ class RawInputs:
         )
 
     def orders(self) -> DataFrame:
-        return read_raw_table(self.spark, self.orders_path, ORDER_TEXT_COLUMNS, self.fmt)
+        return spread(read_raw_table(self.spark, self.orders_path, ORDER_TEXT_COLUMNS, self.fmt),
+                      ("order_id", "file_id"))
 
     def customers(self) -> DataFrame:
-        return read_raw_table(self.spark, self.customers_path, CUSTOMER_TEXT_COLUMNS, self.fmt)
+        return spread(read_raw_table(self.spark, self.customers_path, CUSTOMER_TEXT_COLUMNS, self.fmt),
+                      ("customer_id", "file_id"))
 
     def ledger(self) -> DataFrame:
         """One row per landed file: ``file_id``, ``file_name``, ``kind``, ``arrived_at``."""
         if self.ledger_path is None:
             raise ValueError("no ledger of landed files was given")
-        df = self.spark.read.format(self.fmt).load(self.ledger_path)
-        return df.select(
-            F.col("file_id").cast("long").alias("file_id"),
-            F.col("file_name").cast("string").alias("file_name"),
-            F.col("kind").cast("string").alias("kind"),
-            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
-        )
+        return self.spark.read.format(self.fmt).schema(LEDGER_SCHEMA).load(self.ledger_path)
