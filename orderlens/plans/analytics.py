@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import exact, exact_sum, month_start, parse_iso_date, to_double
 from orderlens.operators.ranking import cumulative_by_value, nearest_rank_percentiles, null_safe_join
 from orderlens.plans.enrichment import pair_with_customers
+from orderlens.sources.tables import materialize
 
 
 def completed_rows(enriched: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def top_customers_by_revenue(summary: DataFrame, k: int = 100) -> DataFrame:
     The k-th largest revenue comes from a bounded top-k; rows at or above it
     are exactly those ranked k or better, and only they are ranked.
     """
-    with_revenue = summary.where(F.col("total_revenue").isNotNull())
+    with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
     kth = with_revenue.select("total_revenue").orderBy(F.col("total_revenue").desc()).limit(k) \
         .agg(F.min("total_revenue")).scalar()
     top = with_revenue.where(F.col("total_revenue") >= kth)
@@ -95,7 +96,7 @@ def top_customers_by_revenue(summary: DataFrame, k: int = 100) -> DataFrame:
 
 def customer_rank_in_tier(summary: DataFrame) -> DataFrame:
     """Dense revenue rank (highest first) and revenue share within each tier."""
-    with_revenue = summary.where(F.col("total_revenue").isNotNull())
+    with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
     distinct = with_revenue.select("tier", "total_revenue").distinct()
     ranks = cumulative_by_value(distinct, ["tier"], "total_revenue", descending=True) \
         .select("tier", "total_revenue", F.col("through").cast("int").alias("tier_rank"))
@@ -208,6 +209,7 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> Data
         F.col("completed_orders").alias("frequency"),
         F.col("total_revenue").alias("monetary"),
     )
+    base = materialize(base)
     n = base.agg(F.count(F.lit(1))).scalar()
 
     def worse(value, descending):
@@ -234,7 +236,7 @@ def revenue_concentration(summary: DataFrame, fractions=(0.01, 0.1, 0.5)) -> Dat
     One pass over the cumulative revenue table: a value wholly inside the top
     m counts in full, the value straddling m in part, so ties do not matter.
     """
-    with_revenue = summary.where(F.col("total_revenue").isNotNull())
+    with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
     cum = cumulative_by_value(with_revenue, [], "total_revenue", descending=True)
     n = with_revenue.agg(F.count(F.lit(1))).scalar()
     total = with_revenue.agg(exact_sum(F.col("total_revenue"), total=True)).scalar()

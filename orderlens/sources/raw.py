@@ -96,11 +96,11 @@ class RawInputs:
 
     def orders(self) -> DataFrame:
         return spread(read_raw_table(self.spark, self.orders_path, ORDER_TEXT_COLUMNS, self.fmt),
-                      ("order_id", "file_id"))
+                      ("order_id",))
 
     def customers(self) -> DataFrame:
         return spread(read_raw_table(self.spark, self.customers_path, CUSTOMER_TEXT_COLUMNS, self.fmt),
-                      ("customer_id", "file_id"))
+                      ("customer_id",))
 
     def ledger(self) -> DataFrame:
         """One row per landed file: ``file_id``, ``file_name``, ``kind``, ``arrived_at``."""

@@ -20,16 +20,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run, under the shared checkpoint directory of the cluster.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint directory named by the session (``spark.checkpoint.dir``).
 
-    The directory comes from the session (``spark.checkpoint.dir``).  Only a
-    local session without one gets a folder of its own in the system temp dir.
+    Only a local session without one gets a folder of its own in the system
+    temp dir; a cluster session without one is an error, since a folder local
+    to one machine would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if base is None:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if base is not None:
+            sc.setCheckpointDir(base)
     if base is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -37,7 +40,24 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
         base = tempfile.mkdtemp(prefix="orderlens-")
         sc.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run under the shared checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint directory.
+
+    For plans that branch one input several ways or iterate over it (model
+    training): each branch then reads the stored rows instead of recomputing
+    them from the raw inputs, and the lineage is cut, so a lost executor
+    recomputes nothing before this point.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 @dataclass(frozen=True)

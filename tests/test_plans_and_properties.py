@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from orderlens import customer_summary, enrich_orders, jobs, stage_customers, stage_orders
 from orderlens.plans import analytics
-from orderlens.sources.raw import RawInputs
+from orderlens.sources.raw import ORDER_TEXT_COLUMNS, RawInputs, read_raw_table
 from tests.conftest import data_dir, rows_of
 
 
@@ -11,17 +11,19 @@ def _plan(df) -> str:
 
 
 def test_staging_needs_no_shuffle_and_no_python(spark):
-    plan = _plan(jobs.stage_orders(spark, data_dir("sf0.01")))
+    raw = read_raw_table(spark, f"{data_dir('sf0.01')}/raw_orders.parquet", ORDER_TEXT_COLUMNS)
+    plan = _plan(stage_orders(raw))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
 
 
 def test_core_models_stay_in_the_jvm_and_push_filters(spark):
     enriched = jobs.enrich_orders(spark, data_dir("sf0.01"))
     plan = enriched._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert "PushedFilters" in plan and "In(status" in plan.replace("[", "").replace(" ", "") or \
-        "status" in plan
+    # The join key's NULL check reaches both Parquet scans.
+    assert plan.count("PushedFilters: [IsNotNull(customer_id)]") == 2
     summary_plan = _plan(jobs.customer_summary(spark, data_dir("sf0.01")))
     assert "Python" not in summary_plan
     # The summary scan reads only the columns it needs.
