@@ -427,3 +427,8 @@ def tier_prediction(spark: SparkSession, source_dir: str, drop_invalid_amounts:
 def amount_anomaly_model(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
     """Order amounts scored against normal amounts for the customer and country."""
     return models.amount_anomaly_model(_staged(spark, source_dir, drop_invalid_amounts))
+
+
+def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines per quarantine reason."""
+    return audits.quarantine_reason_counts(audits.quarantine_orders(_raw(spark, source_dir).orders()))

@@ -77,11 +77,30 @@ def quarantine_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def quarantine_reason_counts(quarantined: DataFrame) -> DataFrame:
-    """Lines per reason code."""
+    """Lines per reason code; a line with several reasons counts once under each."""
     return (quarantined.select(F.explode("reasons").alias("reason"))
             .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def write_quarantine(raw_orders: DataFrame, store, split_name: str = "orders_quarantine_split",
+                     staged_name: str = "stg_orders_accepted", quarantine_name: str = "orders_quarantine",
+                     loaded_at=None):
+    """Split raw order lines in one pass, then store accepted and quarantined lines apart.
+
+    The split is written once, partitioned by ``accepted``; the staged table
+    (accepted lines, stamped) and the quarantine table (with reasons) are
+    then read from their own partitions.  Returns the reason counts.
+    """
+    from orderlens.plans.staging import load_time
+
+    split = store.overwrite_partitioned(quarantine_orders(raw_orders), split_name, "accepted")
+    accepted = split.table.where(F.col("accepted")).drop("accepted", "reasons") \
+        .withColumn("loaded_at", load_time(loaded_at))
+    store.overwrite(accepted, staged_name)
+    quarantined = store.overwrite(split.table.where(~F.col("accepted")).drop("accepted"), quarantine_name)
+    return quarantine_reason_counts(quarantined.table)
+
+
 def unparseable_values(raw_orders: DataFrame) -> DataFrame:
     """Raw date and amount texts that staging turns into NULL, with line counts."""
     dates = raw_orders.where(F.col("order_date").isNotNull() & parse_iso_date(F.col("order_date")).isNull()) \
@@ -135,6 +154,11 @@ def latest_customers(raw_customers: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def write_current_customers(raw_customers: DataFrame, ledger: DataFrame, store, name: str = "dim_customers"):
+    """Replace the current-customers table with one record per customer."""
+    return store.overwrite(latest_customers(raw_customers, ledger), name)
+
+
 def latest_orders(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """The current version of each order id: its line from the latest-arrived file, staged, never dropped."""
     arrived = with_arrival(raw_orders.where(F.col("order_id").isNotNull()), ledger)
@@ -475,3 +499,9 @@ UNION ALL SELECT 'customer_orders', count(*), CAST(sum(completed_orders) AS BIGI
 
 
 LAYER_RECONCILIATION_SQL = layer_reconciliation_sql(STAGED_ORDERS_SQL, ENRICHED_ORDERS_SQL, CUSTOMER_SUMMARY_SQL)
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*) AS lines FROM (SELECT unnest(reasons) AS reason FROM ({QUARANTINE_ORDERS_SQL}) AS q) AS r
+GROUP BY reason
+"""

@@ -16,7 +16,12 @@ def customer_tier_history(raw_customers: DataFrame, ledger: DataFrame) -> DataFr
     change any run, so a customer with very many repeated lines still makes a
     group bounded by its files and tiers.
     """
-    lines = with_arrival(raw_customers.select("customer_id", "tier", "file_id"), ledger).distinct()
+    return tier_runs(with_arrival(raw_customers.select("customer_id", "tier", "file_id"), ledger))
+
+
+def tier_runs(lines: DataFrame) -> DataFrame:
+    """Runs of equal tiers per customer from ``customer_id, tier, file_id, arrived_at`` lines."""
+    lines = lines.select("customer_id", "tier", "file_id", "arrived_at").distinct()
     w = Window.partitionBy("customer_id").orderBy(
         "arrived_at", "file_id", F.col("tier").asc_nulls_first())
     prev = F.lag(F.struct("tier")).over(w)
@@ -49,3 +54,21 @@ SELECT customer_id, tier, arrived_at AS valid_from,
        lead(run) OVER (PARTITION BY customer_id ORDER BY run) IS NULL AS is_current
 FROM s WHERE start
 """
+
+
+def extend_tier_history(history: DataFrame, new_lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The history after newly arrived customer lines, closing open versions whose tier changed.
+
+    Only customers with new lines are recomputed: their open version stands in
+    as a line at its ``valid_from`` ahead of the new lines, so an unchanged tier
+    extends it and a new tier closes it.  Closed versions and other customers'
+    rows are kept as they are.  New lines must have arrived after the history.
+    """
+    arrived = with_arrival(new_lines.select("customer_id", "tier", "file_id"), ledger)
+    touched = arrived.select("customer_id").distinct()
+    mine = history.join(touched, "customer_id", "left_semi")
+    others = history.join(touched, "customer_id", "left_anti")
+    open_version = mine.where("is_current").select(
+        "customer_id", "tier", F.lit(None).cast("long").alias("file_id"), F.col("valid_from").alias("arrived_at"))
+    recomputed = tier_runs(open_version.unionByName(arrived))
+    return others.unionByName(mine.where(~F.col("is_current"))).unionByName(recomputed)

@@ -91,6 +91,15 @@ class TableStore:
         """Replace the table's rows and schema; return the stored table and its row count."""
         return self._write(df, name, "overwrite")
 
+    def overwrite_partitioned(self, df: DataFrame, name: str, *columns: str) -> WriteResult:
+        """Replace the table, laid out in folders by ``columns``."""
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode("overwrite") \
+            .partitionBy(*columns).save(self.location(name))
+        # Folder values are read back with the written types (inference has no BOOLEAN).
+        stored = self.spark.read.format(self.fmt).schema(df.schema).load(self.location(name))
+        return WriteResult(stored.select(*df.columns), int(obs.get["rows"]))
+
     def append(self, df: DataFrame, name: str) -> WriteResult:
         return self._write(df, name, "append")
 
