@@ -13,7 +13,7 @@ import json
 from dataclasses import dataclass, field
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
@@ -173,30 +173,19 @@ def samples_of_failing(
     """Up to ``limit`` rows per rule as JSON text, for every rule with a violation.
 
     Each branch is a bounded top-k over the rule's violation set, so a rule with
-    millions of violations still sends only ``limit`` rows per task.
+    millions of violations still sends only ``limit`` rows per task; the rank
+    is then taken over those few rows.
     """
-    parts = []
+    out = None
     for r in rules:
         s = sample_violations(tables[r.table_name], r, limit)
-        cols = s.columns
-        parts.append(
-            s.select(
-                F.lit(r.position).cast("int").alias("position"),
-                F.lit(r.table_name).alias("table_name"),
-                F.lit(r.check_name).alias("check_name"),
-                F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"),
-                *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
-            )
+        order = [F.col(c).asc_nulls_first() for c in s.columns]
+        ranked = s.select(
+            F.lit(r.position).cast("int").alias("position"),
+            F.lit(r.table_name).alias("table_name"),
+            F.lit(r.check_name).alias("check_name"),
+            F.row_number().over(Window.orderBy(*order)).alias("sample_rank"),
+            F.to_json(F.struct(*s.columns), {"ignoreNullFields": "false"}).alias("row"),
         )
-    ranked = []
-    for r, p in zip(rules, parts):
-        keys = [c for c in p.columns if c.startswith("_k")]
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("position").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-        ranked.append(p.withColumn("sample_rank", F.row_number().over(w)).select(
-            "position", "table_name", "check_name", "sample_rank", "row"))
-    out = ranked[0]
-    for p in ranked[1:]:
-        out = out.unionByName(p)
+        out = ranked if out is None else out.unionByName(ranked)
     return out

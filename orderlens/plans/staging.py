@@ -75,10 +75,6 @@ def stage_customers(raw_customers: DataFrame, loaded_at: dt.datetime | None = No
     )
 
 
-def without_load_time(df: DataFrame) -> DataFrame:
-    return df.drop("loaded_at")
-
-
 # Reference SQL (DuckDB) for the staged rows without their load stamp.
 def typed_orders_sql(extra: str = "", source: str = "raw_orders", file_id: str = ", file_id") -> str:
     """Typed order lines in DuckDB; ``extra`` appends further select items."""

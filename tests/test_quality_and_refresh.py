@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quality import DataQualityError
 from orderlens.plans.checks import run_quality_gate, suite_samples
-from orderlens.plans.refresh import TableNames, full_refresh, rows_written_frame
+from orderlens.plans.refresh import full_refresh, rows_written_frame
 from orderlens.sources.raw import RawInputs
 from orderlens.sources.tables import TableStore
 from tests.edge_rows import CUSTOMERS_CSV, ORDERS_CSV
