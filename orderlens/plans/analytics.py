@@ -95,14 +95,22 @@ def top_customers_by_revenue(summary: DataFrame, k: int = 100) -> DataFrame:
 
 
 def customer_rank_in_tier(summary: DataFrame) -> DataFrame:
-    """Dense revenue rank (highest first) and revenue share within each tier."""
+    """Dense revenue rank (highest first) and revenue share within each tier.
+
+    Both come from range-partitioned cumulative sums over distinct (tier,
+    revenue) values, joined back on (tier, revenue): no step groups all rows
+    of a tier together, however few tiers there are.
+    """
     with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
-    distinct = with_revenue.select("tier", "total_revenue").distinct()
-    ranks = cumulative_by_value(distinct, ["tier"], "total_revenue", descending=True) \
-        .select("tier", "total_revenue", F.col("through").cast("int").alias("tier_rank"))
-    tier_totals = with_revenue.groupBy("tier").agg(
-        to_double(exact_sum(F.col("total_revenue"), total=True)).alias("_tier_total"))
-    joined = null_safe_join(null_safe_join(with_revenue, ranks, ["tier", "total_revenue"]), tier_totals, ["tier"])
+    revenue = exact(F.col("total_revenue"), total=True)
+    per_value = with_revenue.groupBy("tier", "total_revenue").agg(F.sum(revenue).alias("_amount"))
+    ranks = cumulative_by_value(per_value, ["tier"], "total_revenue", weight=F.lit(1).cast("long"),
+                                descending=True).select("tier", "total_revenue",
+                                                        F.col("through").cast("int").alias("tier_rank"))
+    totals = cumulative_by_value(per_value, ["tier"], "total_revenue", weight=F.col("_amount")) \
+        .select("tier", "total_revenue", to_double(F.col("group_total")).alias("_tier_total"))
+    joined = null_safe_join(null_safe_join(with_revenue, ranks, ["tier", "total_revenue"]), totals,
+                            ["tier", "total_revenue"])
     return joined.select(
         "customer_id", "full_name", "tier", "total_revenue", "tier_rank",
         F.when(F.col("_tier_total") != 0, F.col("total_revenue") / F.col("_tier_total")).alias("tier_share"),
