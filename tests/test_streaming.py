@@ -88,6 +88,8 @@ def test_merge_keeps_latest_version_and_summary_current(spark, landing, tmp_path
     assert got == {("B", "completed", 7.0), ("C", "completed", 3.0)}
     summary = {(r.customer_id, r.completed_orders, r.total_revenue) for r in run.summary.collect()}
     assert summary == {("K1", 1, 3.0), ("K2", 1, 7.0)}
+    # Results are read from stored files, which the next run replaces; keep them now.
+    enriched_before, summary_before = rows_of(run.enriched), rows_of(run.summary)
     # The same content landing again as a new file leaves both tables as they are.
     landing.land(3, [("A", "K1", "2024-01-01", "refunded", "10.00", "NO"),
                      ("B", "K2", "2024-01-01", "completed", "7.00", "NO"),
@@ -95,8 +97,8 @@ def test_merge_keeps_latest_version_and_summary_current(spark, landing, tmp_path
                      ("C", "K1", "2024-01-02", "completed", "3.00", "NO")], t(3))
     again = merge.merge_landed_orders(spark, landing.root, landing.ledger(), customers, out + "/e", out + "/s",
                                       out + "/ck", files_per_batch=1)
-    assert rows_of(again.enriched) == rows_of(run.enriched)
-    assert rows_of(again.summary) == rows_of(run.summary)
+    assert rows_of(again.enriched) == enriched_before
+    assert rows_of(again.summary) == summary_before
 
 
 def test_first_seen_line_per_order_survives_restart(spark, landing, tmp_path):
