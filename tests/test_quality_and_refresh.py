@@ -82,3 +82,14 @@ def test_gate_on_separate_frames(spark, raw_csv):
         per_check.setdefault(r.position, []).append(r.sample_rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per_check.values())
     assert set(per_check) == {1, 2, 3, 4, 7, 9}
+
+
+def test_refresh_runs_do_not_overlap(clean_csv, tmp_path, spark):
+    from orderlens.sources.tables import RunInProgress, RunLock
+
+    root = str(tmp_path / "warehouse")
+    store = TableStore(spark, root)
+    with RunLock(spark, root):
+        with pytest.raises(RunInProgress):
+            full_refresh(clean_csv, store)
+    assert full_refresh(clean_csv, store).failure is None
