@@ -79,7 +79,7 @@ def daily_partials(lines_with_arrival: DataFrame, allowed_lateness_days: int = 3
 
 def daily_revenue(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
                   allowed_lateness_days: int = 3, drop_invalid_amounts: bool = True,
-                  files_per_batch: int = 64) -> DataFrame:
+                  files_per_batch: int = 256) -> DataFrame:
     """Completed revenue per order day, lines arriving too late after the day counted apart."""
     table = VersionedTable(spark, table_root, DAILY_STATE_SCHEMA)
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
@@ -101,7 +101,7 @@ FIRST_SEEN_LOG_SCHEMA = "arrived_at TIMESTAMP, file_id BIGINT"
 
 
 def first_seen_orders(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str,
-                      checkpoint: str, files_per_batch: int = 64) -> DataFrame:
+                      checkpoint: str, files_per_batch: int = 256) -> DataFrame:
     """The first line to arrive for each order id, staged but never dropped for its amount.
 
     Spark's streaming aggregation keeps, per order id in its state store, the
@@ -144,7 +144,7 @@ CUSTOMER_TOTALS_SCHEMA = StructType([
 
 
 def customer_totals(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
-                    drop_invalid_amounts: bool = True, files_per_batch: int = 64) -> DataFrame:
+                    drop_invalid_amounts: bool = True, files_per_batch: int = 256) -> DataFrame:
     """Completed lines, exact revenue and last order date per customer id, kept current."""
     table = VersionedTable(spark, table_root, CUSTOMER_TOTALS_SCHEMA)
     staged = stage_orders(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
@@ -179,7 +179,7 @@ def _log_alerts(rows) -> None:
 
 
 def file_quality(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
-                 files_per_batch: int = 64, on_alert: Callable = _log_alerts) -> DataFrame:
+                 files_per_batch: int = 256, on_alert: Callable = _log_alerts) -> DataFrame:
     """Row-level violations per landed file, with a running total in arrival order."""
     table = BatchAppendTable(spark, table_root, FILE_QUALITY_SCHEMA)
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
@@ -219,7 +219,7 @@ ARRIVALS_SCHEMA = StructType([
 
 
 def arrivals_by_hour(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
-                     files_per_batch: int = 64) -> DataFrame:
+                     files_per_batch: int = 256) -> DataFrame:
     """Order files and lines landed per UTC hour of arrival.
 
     A file lands in exactly one batch, so per-batch distinct file counts add up exactly.

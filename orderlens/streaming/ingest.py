@@ -50,7 +50,7 @@ def ingest_orders(
     table_root: str,
     checkpoint: str,
     drop_invalid_amounts: bool = True,
-    files_per_batch: int = 64,
+    files_per_batch: int = 256,
     fmt: str = "parquet",
 ) -> IngestRun:
     """Stage newly landed order files and append them to the staged orders table.
@@ -67,7 +67,7 @@ def ingest_customers(
     landing_dir: str,
     table_root: str,
     checkpoint: str,
-    files_per_batch: int = 64,
+    files_per_batch: int = 256,
     fmt: str = "parquet",
 ) -> IngestRun:
     """Stage newly landed customer files and append them to the staged customers table."""
