@@ -1,9 +1,8 @@
 """Quality rules as data, their violation sets, a report and a gate.
 
-A rule names a table, a column and a kind.  Row rules (not NULL, accepted
-values, positive) are folded into one aggregate per table, so checking a table
-costs one scan however many rules it has; each uniqueness rule adds one
-grouped count.  The report is a small DataFrame; only it, and at most a few
+A rule names a table, a column and a kind.  All rules on a table are counted
+in one pass over it: row rules (not NULL, accepted values, positive) as
+counters, folded into the grouping a uniqueness rule needs when there is one.  The report is a small DataFrame; only it, and at most a few
 sample rows of the first failing rule, ever reach the driver.
 """
 
@@ -95,33 +94,50 @@ def sample_violations(df: DataFrame, rule: Rule, limit: int = 5) -> DataFrame:
 
 
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: ``position, table_name, check_name, violations, passed``."""
+    """One row per rule: ``position, table_name, check_name, violations, passed``.
+
+    Each table is read once.  When the table has a uniqueness rule, its row
+    rules are counted inside the same grouping by the unique column (each
+    group carries its row count and per-rule counters, combined map-side),
+    so the one shuffle the uniqueness rule needs serves all of them.
+    Otherwise the row rules fold into a single global aggregate.
+    """
     parts: list[DataFrame] = []
     for table_name in dict.fromkeys(r.table_name for r in rules):
         df = tables[table_name]
         row_rules = [r for r in rules if r.table_name == table_name and r.kind != UNIQUE]
-        if row_rules:
-            counts = df.agg(
-                *[F.count(F.when(r.row_condition(), F.lit(1))).alias(f"v{r.position}") for r in row_rules]
+        unique_rules = [r for r in rules if r.table_name == table_name and r.kind == UNIQUE]
+        counters = [F.count(F.when(r.row_condition(), F.lit(1))).alias(f"v{r.position}") for r in row_rules]
+        if unique_rules:
+            first, rest = unique_rules[0], unique_rules[1:]
+            grouped = df.groupBy(first.column).agg(F.count(F.lit(1)).alias("_n"), *counters)
+            totals = grouped.agg(
+                F.count(F.when(F.col("_n") > 1, F.lit(1))).alias(f"v{first.position}"),
+                *[F.coalesce(F.sum(f"v{r.position}"), F.lit(0)).alias(f"v{r.position}") for r in row_rules],
             )
+            counted = [first] + row_rules
+        else:
+            rest = []
+            totals = df.agg(*counters) if counters else None
+            counted = row_rules
+        if totals is not None:
             stacked = ", ".join(
-                f"{r.position}, '{r.table_name}', '{r.check_name}', v{r.position}" for r in row_rules
+                f"{r.position}, '{r.table_name}', '{r.check_name}', v{r.position}" for r in counted
             )
             parts.append(
-                counts.selectExpr(
-                    f"stack({len(row_rules)}, {stacked}) AS (position, table_name, check_name, violations)"
+                totals.selectExpr(
+                    f"stack({len(counted)}, {stacked}) AS (position, table_name, check_name, violations)"
                 )
             )
-        for r in rules:
-            if r.table_name == table_name and r.kind == UNIQUE:
-                parts.append(
-                    violation_count(df, r).select(
-                        F.lit(r.position).alias("position"),
-                        F.lit(r.table_name).alias("table_name"),
-                        F.lit(r.check_name).alias("check_name"),
-                        "violations",
-                    )
+        for r in rest:
+            parts.append(
+                violation_count(df, r).select(
+                    F.lit(r.position).alias("position"),
+                    F.lit(r.table_name).alias("table_name"),
+                    F.lit(r.check_name).alias("check_name"),
+                    "violations",
                 )
+            )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
