@@ -150,3 +150,17 @@ class RunLock:
     def __exit__(self, *exc) -> None:
         fs, p = self._fs()
         fs.delete(p, False)
+
+
+def transform_csv_into(
+    spark: SparkSession, transform, source_path: str, store: TableStore, name: str
+) -> WriteResult:
+    """Read a CSV file as text by header, apply ``transform``, replace table ``name``, return it stored."""
+    from orderlens.sources.raw import read_csv_text
+
+    return store.overwrite(read_csv_text(spark, source_path).transform(transform), name)
+
+
+def transform_tables_into(transform, inputs: list[DataFrame], store: TableStore, name: str) -> WriteResult:
+    """Build a table from stored inputs with ``transform``, replace table ``name``, return it stored."""
+    return store.overwrite(transform(*inputs), name)

@@ -93,3 +93,34 @@ def test_refresh_runs_do_not_overlap(clean_csv, tmp_path, spark):
         with pytest.raises(RunInProgress):
             full_refresh(clean_csv, store)
     assert full_refresh(clean_csv, store).failure is None
+
+
+def test_csv_round_trip_keeps_text_and_spaces_and_reads_empty_as_null(spark, tmp_path):
+    from orderlens.sources.raw import read_csv_text
+
+    # Made-up lines: an empty string, a NULL, surrounding spaces, a comma and a line break inside a field.
+    rows = [("1", "", " a ", "x,y"), ("2", None, "b", "line\nbreak")]
+    df = spark.createDataFrame(rows, "id string, empty string, spaced string, quoted string")
+    path = str(tmp_path / "round_trip")
+    (df.write.option("header", True).option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""').csv(path))
+    back = read_csv_text(spark, path, ("id", "empty", "spaced", "quoted"))
+    # Raw inputs treat an empty field as NULL, quoted or not.
+    want = [("1", None, " a ", "x,y"), ("2", None, "b", "line\nbreak")]
+    assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_generic_transform_steps_store_and_return(spark, tmp_path):
+    from orderlens import stage_customers, stage_orders
+    from orderlens.sources.tables import transform_csv_into, transform_tables_into
+
+    (tmp_path / "orders.csv").write_text(ORDERS_CSV, encoding="utf-8")
+    (tmp_path / "customers.csv").write_text(CUSTOMERS_CSV, encoding="utf-8")
+    store = TableStore(spark, str(tmp_path / "w"))
+    orders = transform_csv_into(spark, stage_orders, str(tmp_path / "orders.csv"), store, "stg_orders")
+    customers = transform_csv_into(spark, stage_customers, str(tmp_path / "customers.csv"), store, "stg_customers")
+    assert (orders.rows_written, customers.rows_written) == (15, 12)
+    from orderlens import enrich_orders
+
+    enriched = transform_tables_into(enrich_orders, [orders.table, customers.table], store, "int_orders_enriched")
+    assert enriched.rows_written == enriched.table.count() == 11
