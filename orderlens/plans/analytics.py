@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact, exact_sum, month_start, parse_iso_date, to_double
-from orderlens.operators.ranking import cumulative_by_value, nearest_rank_percentiles, null_safe_join
+from orderlens.operators.ranking import (
+    cumulative_by_value,
+    join_per_value,
+    nearest_rank_percentiles,
+    null_safe_join,
+)
 from orderlens.plans.enrichment import pair_with_customers
 from orderlens.sources.tables import materialize
 
@@ -224,9 +229,9 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> Data
         return cumulative_by_value(base, [], value, descending=descending) \
             .select(value, F.col("before").alias(f"_w_{value}"))
 
-    scored = base.join(worse("recency_days", True), "recency_days") \
-        .join(worse("frequency", False), "frequency") \
-        .join(worse("monetary", False), "monetary")
+    scored = join_per_value(base, worse("recency_days", True), "recency_days")
+    scored = join_per_value(scored, worse("frequency", False), "frequency", counted_on=base)
+    scored = join_per_value(scored, worse("monetary", False), "monetary", counted_on=base)
 
     def score(value):
         return (F.floor(F.col(f"_w_{value}") * 5 / n) + 1).cast("int")
