@@ -48,3 +48,10 @@ def test_anomaly_model_flags_planted_amounts(spark):
     scored = models.amount_anomaly_model(stage_orders(raw))
     flagged = {r.order_id for r in scored.where("is_anomaly").collect()}
     assert flagged == {"900", "901"}
+
+
+def test_anomaly_model_keeps_every_order_with_an_amount(spark):
+    d = data_dir("sf0.01")
+    scored = jobs.amount_anomaly_model(spark, d)
+    staged = jobs.stage_orders(spark, d).where("order_amount IS NOT NULL")
+    assert scored.count() == staged.count()
