@@ -2,8 +2,9 @@
 
 A rule names a table, a column and a kind.  All rules on a table are counted
 in one pass over it: row rules (not NULL, accepted values, positive) as
-counters, folded into the grouping a uniqueness rule needs when there is one.  The report is a small DataFrame; only it, and at most a few
-sample rows of the first failing rule, ever reach the driver.
+counters, folded into the grouping a uniqueness rule needs when there is one.
+The report is a small DataFrame; only it, and at most a few sample rows of
+the first failing rule, ever reach the driver.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 POSITIVE = "positive"
 
-REPORT_SCHEMA = "position INT, table_name STRING, check_name STRING, violations BIGINT, passed BOOLEAN"
-
-
 @dataclass(frozen=True)
 class Rule:
     position: int
