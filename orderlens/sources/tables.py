@@ -1,9 +1,12 @@
 """Stored tables.
 
 A ``TableStore`` keeps named tables under one root location in one format.
-Writing replaces a table's rows and schema; the number of rows written is
-taken from an ``Observation`` on the write itself, so no second pass over the
-data is needed, and the stored table (not the pre-write plan) is returned.
+Writing replaces a table's rows and schema and returns the stored table (not
+the pre-write plan) with its row count.  The count is taken from the stored
+files: for Parquet it is answered from file footers, without reading rows, and
+it is by definition the number a reader of the table sees.  (An
+``Observation`` on the write would count during the write, but once used it
+leaves the session unable to serialize some Spark ML tasks.)
 
 Parquet overwrite is not atomic: a run that stops half way leaves a partial
 table, and the next full run replaces it.  With a transactional format such as
@@ -16,8 +19,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -93,23 +95,22 @@ class TableStore:
 
     def overwrite_partitioned(self, df: DataFrame, name: str, *columns: str) -> WriteResult:
         """Replace the table, laid out in folders by ``columns``."""
-        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode("overwrite") \
-            .partitionBy(*columns).save(self.location(name))
+        df.write.format(self.fmt).mode("overwrite").partitionBy(*columns).save(self.location(name))
         # Folder values are read back with the written types (inference has no BOOLEAN).
         stored = self.spark.read.format(self.fmt).schema(df.schema).load(self.location(name))
-        return WriteResult(stored.select(*df.columns), int(obs.get["rows"]))
+        return WriteResult(stored.select(*df.columns), stored.count())
 
     def append(self, df: DataFrame, name: str) -> WriteResult:
         return self._write(df, name, "append")
 
     def _write(self, df: DataFrame, name: str, mode: str) -> WriteResult:
-        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode(mode)
+        before = self.read(name).count() if mode == "append" and self.exists(name) else 0
+        writer = df.write.format(self.fmt).mode(mode)
         if self.fmt == "delta" and mode == "overwrite":
             writer = writer.option("overwriteSchema", "true")
         writer.save(self.location(name))
-        return WriteResult(self.read(name), int(obs.get["rows"]))
+        stored = self.read(name)
+        return WriteResult(stored, stored.count() - before)
 
 
 class RunInProgress(RuntimeError):

@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.staging import stage_customers, stage_orders
 from orderlens.streaming.landing import (
@@ -33,10 +32,9 @@ def _ingest(spark, stream, stage, table_root, checkpoint) -> IngestRun:
     batch_log = BatchAppendTable(spark, table_root.rstrip("/") + "_batches")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"appended_{batch_id}")
-        staged = stage(batch).observe(obs, F.count(F.lit(1)).alias("rows"))
-        table.write(staged, batch_id)
-        rows = int(obs.get["rows"])
+        table.write(stage(batch), batch_id)
+        # Counted from the batch's stored files (Parquet footers), so a replay reports the same number.
+        rows = table.read_batch(batch_id).count()
         log.info("batch %s appended %s rows to %s", batch_id, rows, table_root)
         batch_log.write(batch.sparkSession.createDataFrame([(batch_id, rows)], BATCH_LOG_SCHEMA), batch_id)
 
