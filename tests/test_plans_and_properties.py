@@ -70,3 +70,24 @@ def test_status_mix_shares_sum_to_one(spark):
     mix = analytics.status_mix_by_month(jobs.stage_orders(spark, data_dir("sf0.01")))
     sums = mix.groupBy("month").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_reports_do_not_depend_on_input_partitioning(spark):
+    from orderlens.plans import audits, history
+    from orderlens.plans.checks import suite_report
+
+    raw = RawInputs.in_folder(spark, data_dir("sf0.001"))
+
+    def reports(n):
+        orders, customers, ledger = raw.orders().repartition(n), raw.customers().repartition(n), raw.ledger()
+        stg = stage_orders(orders)
+        summary = customer_summary(enrich_orders(stg, stage_customers(customers)))
+        return [
+            rows_of(audits.latest_orders(orders, ledger)),
+            rows_of(audits.duplicate_keys(orders, customers)),
+            rows_of(audits.file_ingest_report(orders, ledger)),
+            rows_of(suite_report(stg, summary)),
+            rows_of(history.customer_tier_history(customers, ledger)),
+        ]
+
+    assert reports(1) == reports(11)
