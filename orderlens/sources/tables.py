@@ -165,3 +165,49 @@ def transform_csv_into(
 def transform_tables_into(transform, inputs: list[DataFrame], store: TableStore, name: str) -> WriteResult:
     """Build a table from stored inputs with ``transform``, replace table ``name``, return it stored."""
     return store.overwrite(transform(*inputs), name)
+
+
+@dataclass(frozen=True)
+class CatalogTableStore:
+    """Named tables in a catalog database (``database.name``), same calls as ``TableStore``.
+
+    Overwriting replaces a table's rows and schema (``saveAsTable`` in
+    overwrite mode; ``overwriteSchema`` for Delta).  A table cannot be
+    overwritten by a query that reads it, so each step reads one table and
+    writes another.
+    """
+
+    spark: SparkSession
+    database: str
+    fmt: str = "parquet"
+
+    @property
+    def root(self) -> str:
+        """A folder for the run lock: the database's own location."""
+        row = self.spark.sql(f"DESCRIBE DATABASE {self.database}").where("info_name = 'Location'").first()
+        return row["info_value"]
+
+    def qualified(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(name))
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def overwrite(self, df: DataFrame, name: str) -> WriteResult:
+        writer = df.write.format(self.fmt).mode("overwrite")
+        if self.fmt == "delta":
+            writer = writer.option("overwriteSchema", "true")
+        writer.saveAsTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+        stored = self.read(name)
+        return WriteResult(stored, stored.count())
+
+    def append(self, df: DataFrame, name: str) -> WriteResult:
+        before = self.read(name).count() if self.exists(name) else 0
+        df.write.format(self.fmt).mode("append").saveAsTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+        stored = self.read(name)
+        return WriteResult(stored, stored.count() - before)

@@ -124,3 +124,16 @@ def test_generic_transform_steps_store_and_return(spark, tmp_path):
 
     enriched = transform_tables_into(enrich_orders, [orders.table, customers.table], store, "int_orders_enriched")
     assert enriched.rows_written == enriched.table.count() == 11
+
+
+def test_refresh_into_catalog_tables(clean_csv, tmp_path, spark):
+    from orderlens.sources.tables import CatalogTableStore
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_test LOCATION '{tmp_path / 'shop_db'}'")
+    store = CatalogTableStore(spark, "shop_test")
+    result = full_refresh(clean_csv, store)
+    assert result.failure is None
+    assert spark.table("shop_test.customer_orders").count() == result.rows_written["customer_orders"] == 2
+    first = sorted(result.summary.collect())
+    again = full_refresh(clean_csv, store)
+    assert sorted(again.summary.collect()) == first
