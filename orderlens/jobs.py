@@ -432,3 +432,9 @@ def amount_anomaly_model(spark: SparkSession, source_dir: str, drop_invalid_amou
 def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines per quarantine reason."""
     return audits.quarantine_reason_counts(audits.quarantine_orders(_raw(spark, source_dir).orders()))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of status changes between an order's consecutive versions."""
+    raw = _raw(spark, source_dir)
+    return audits.order_status_transitions(raw.orders(), raw.ledger())

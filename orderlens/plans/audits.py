@@ -505,3 +505,40 @@ QUARANTINE_REASON_COUNTS_SQL = f"""
 SELECT reason, count(*) AS lines FROM (SELECT unnest(reasons) AS reason FROM ({QUARANTINE_ORDERS_SQL}) AS q) AS r
 GROUP BY reason
 """
+
+
+def order_status_transitions(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How re-sent orders change status: counts of (from_status, to_status) between consecutive versions.
+
+    An order's lines are ordered by file arrival, then file id, then staged
+    status (NULL first); a transition is a line whose staged status differs
+    from the line before it (NULL equal to NULL).  Lines are first reduced to
+    distinct (order, file, status), which cannot change any transition, so an
+    order id repeated very often still makes a bounded group.
+    """
+    from pyspark.sql import Window
+
+    lines = with_arrival(
+        raw_orders.where(F.col("order_id").isNotNull())
+        .select("order_id", "file_id", normalize_status(F.col("status")).alias("status")),
+        ledger,
+    ).distinct()
+    w = Window.partitionBy("order_id").orderBy("arrived_at", "file_id", F.col("status").asc_nulls_first())
+    prev = F.lag(F.struct("status")).over(w)
+    changed = lines.select(prev.alias("_prev"), "status").where(
+        F.col("_prev").isNotNull() & ~F.col("_prev.status").eqNullSafe(F.col("status")))
+    return changed.groupBy(F.col("_prev.status").alias("from_status"), F.col("status").alias("to_status")) \
+        .agg(F.count(F.lit(1)).alias("transitions"))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH l AS (
+  SELECT DISTINCT o.order_id, o.file_id, lower(trim(o.status, ' ')) AS status, f.arrived_at
+  FROM raw_orders o JOIN ingest_files f USING (file_id) WHERE o.order_id IS NOT NULL),
+s AS (
+  SELECT status, lag(status) OVER w AS from_status, row_number() OVER w AS rn
+  FROM l WINDOW w AS (PARTITION BY order_id ORDER BY arrived_at, file_id, status NULLS FIRST))
+SELECT from_status, status AS to_status, count(*) AS transitions
+FROM s WHERE rn > 1 AND from_status IS DISTINCT FROM status
+GROUP BY from_status, status
+"""
