@@ -438,3 +438,9 @@ def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of status changes between an order's consecutive versions."""
     raw = _raw(spark, source_dir)
     return audits.order_status_transitions(raw.orders(), raw.ledger())
+
+
+def refund_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from an order's first completed version to its first later refund or cancellation."""
+    raw = _raw(spark, source_dir)
+    return audits.refund_lag(raw.orders(), raw.ledger())

@@ -542,3 +542,56 @@ SELECT from_status, status AS to_status, count(*) AS transitions
 FROM s WHERE rn > 1 AND from_status IS DISTINCT FROM status
 GROUP BY from_status, status
 """
+
+
+def refund_lag(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per order: from its first completed version to the first later refunded or cancelled one.
+
+    Versions are ordered by file arrival, then file id, then staged status.
+    ``days`` is the difference of the two files' UTC arrival dates.  Orders
+    never completed, or never reversed after completing, are not listed.
+    Built from per-order minimums and a join on order id, so no step gathers
+    an order's lines in one place.
+    """
+    lines = with_arrival(
+        raw_orders.where(F.col("order_id").isNotNull())
+        .select("order_id", "file_id", normalize_status(F.col("status")).alias("status")),
+        ledger,
+    )
+    completed = lines.where(F.col("status") == "completed").groupBy("order_id").agg(
+        F.min(F.struct("arrived_at", "file_id")).alias("_c"))
+    position = F.struct("arrived_at", "file_id", "status")
+    after = (F.col("arrived_at") > F.col("_c.arrived_at")) | (
+        (F.col("arrived_at") == F.col("_c.arrived_at")) & (
+            (F.col("file_id") > F.col("_c.file_id"))
+            | ((F.col("file_id") == F.col("_c.file_id")) & (F.col("status") > F.lit("completed")))))
+    reversed_ = lines.where(F.col("status").isin("refunded", "cancelled")).join(completed, "order_id") \
+        .where(after).groupBy("order_id").agg(F.min(position).alias("_r"), F.first("_c").alias("_c"))
+    return reversed_.select(
+        "order_id",
+        F.col("_c.arrived_at").alias("completed_at"),
+        F.col("_r.arrived_at").alias("reversed_at"),
+        F.col("_r.status").alias("reversed_to"),
+        F.datediff(utc_date(F.col("_r.arrived_at")), utc_date(F.col("_c.arrived_at"))).cast("int").alias("days"),
+    )
+
+
+REFUND_LAG_SQL = """
+WITH l AS (
+  SELECT o.order_id, o.file_id, lower(trim(o.status, ' ')) AS status, f.arrived_at
+  FROM raw_orders o JOIN ingest_files f USING (file_id) WHERE o.order_id IS NOT NULL),
+c AS (
+  SELECT order_id, arrived_at AS c_at, file_id AS c_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, file_id) AS rn
+    FROM l WHERE status = 'completed') AS x WHERE rn = 1),
+r AS (
+  SELECT l.order_id, c.c_at, l.arrived_at, l.status,
+         row_number() OVER (PARTITION BY l.order_id ORDER BY l.arrived_at, l.file_id, l.status) AS rn
+  FROM l JOIN c USING (order_id)
+  WHERE l.status IN ('refunded', 'cancelled')
+    AND (l.arrived_at > c.c_at OR (l.arrived_at = c.c_at AND (l.file_id > c.c_file
+         OR (l.file_id = c.c_file AND l.status > 'completed')))))
+SELECT order_id, c_at AS completed_at, arrived_at AS reversed_at, status AS reversed_to,
+       CAST(CAST(timezone('UTC', arrived_at) AS DATE) - CAST(timezone('UTC', c_at) AS DATE) AS INTEGER) AS days
+FROM r WHERE rn = 1
+"""
