@@ -1,10 +1,10 @@
-"""Connected components of ids linked through shared keys.
+"""Connected components of linked ids.
 
-Label propagation on the bipartite graph (id -- key): every key takes the
-least label of its ids, every id the least label of its keys, until no label
-changes.  Each round is two grouped minimums and two joins; the labels are
-checkpointed to the shared checkpoint directory every round, so the lineage
-stays short and a lost executor recomputes one round, not all of them.
+Every round reconnects each id's neighbours to the least of them, first those
+above the id and then those below it.  Long chains shorten by a constant factor
+per round, so the rounds grow with the logarithm of the longest chain.  Each
+round's links are stored in the shared checkpoint directory, which keeps the
+lineage short; a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.tables import materialize
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the least id reachable) for every id that has a link.
+
+    The first two columns of ``links`` are the two linked ids; NULLs and links
+    of an id to itself are ignored.
+    """
+    a, b = (F.col(c) for c in links.columns[:2])
+    pairs = materialize(links.where(a != b).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("lower")).distinct())
+    state = _digest(pairs)
+    while state[0]:
+        # Neighbours above an id move to the least id of its neighbourhood.
+        around = pairs.union(pairs.select("lower", "id"))
+        least = around.groupBy("id").agg(F.least("id", F.min("lower")).alias("least"))
+        raised = around.join(least, "id").where(F.col("lower") > F.col("id")) \
+            .select(F.col("lower").alias("id"), F.col("least").alias("lower")).distinct()
+        # Then an id and its lower neighbours move to the least of those.
+        raised = materialize(raised)
+        least = raised.groupBy("id").agg(F.min("lower").alias("least"))
+        pairs = materialize(
+            raised.join(least, "id").where(F.col("lower") != F.col("least")).select(F.col("lower").alias("id"), "least")
+            .union(least).toDF("id", "lower").distinct())
+        before, state = state, _digest(pairs)
+        if state == before:
+            break
+    return pairs.toDF("id", "component").union(pairs.select("lower", "lower").distinct())
+
+
+def _digest(pairs: DataFrame) -> tuple:
+    hashed = F.xxhash64(*pairs.columns).cast("decimal(38,0)")
+    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Component label (least id) for every node.
@@ -19,16 +53,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column ``id``; ``links`` has ``id`` and ``key``, and two
     ids sharing a key are linked.  Returns ``id, component``.
     """
-    links = links.select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    while True:
-        key_labels = links.join(labels, "id").groupBy("key").agg(F.min("component").alias("component"))
-        proposed = links.join(key_labels, "key").groupBy("id").agg(F.min("component").alias("proposed"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least("component", F.coalesce("proposed", "component")).alias("component"),
-            (F.col("proposed") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    # Linking every id to the least id of its key joins the same ids.
+    least = links.groupBy("key").agg(F.min("id").alias("least"))
+    labels = component_labels(links.join(least, "key").select("id", "least"))
+    return nodes.distinct().join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
