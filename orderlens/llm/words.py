@@ -63,7 +63,7 @@ def _powers(base: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base ** i`` and its inverse modulo 2**64 for ``i`` below ``n`` (or more)."""
-    return _powers(base, 1 << max(16, int(n).bit_length()))
+    return _powers(base, 1 << max(16, int(n - 1).bit_length()))
 
 
 def mixed(h: np.ndarray, factor: int = 0xD6E8FEB86659FD93) -> np.ndarray:
@@ -107,7 +107,7 @@ def window_hashes(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:n]) * down[:n])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most about ``max_bytes`` of text, whole texts only."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
     begin = 0
