@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 
-# Distinct words remembered per Python worker; a full cache starts afresh.
+# Distinct words remembered per Python worker before the least recently used half goes.
 CACHED_WORDS = 1 << 19
+# Stands between words that are encoded together.
+SEPARATOR = "\x01"
+WORDS_PER_TEXT = 2000
+MARKS = (b".", b",")
 
 
 class TextEncoder:
@@ -23,28 +28,66 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._cache: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         whole, parts = self._ids(["the cat\n sat"])[0], self._ids(["the", "cat", "sat"])
-        self._by_word = whole == b"".join(parts)
+        self._separator = self._ids([SEPARATOR])[0]
+        self._by_word = whole == b"".join(parts) and len(self._separator) == 4
+        # Whether case is folded and a word of plain letters goes to the model as it stands.
+        self._marks = dict(zip(MARKS, self._ids([m.decode() for m in MARKS])))
+        self._plain = self._ids(["The Cat."])[0] == self._letters("the") + self._letters("cat") + self._marks[b"."]
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _letters(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word; plain ones are cut by the model alone, the others many to a text."""
+        if not self._plain:
+            return self._joined_ids(words)
+        found, others, known = {}, [], {}
+        for word in words:
+            letters = word[:-1] if word[-1:] in self._marks else word
+            if letters.isalpha():
+                low = letters.lower()
+                if low not in known:
+                    known[low] = self._letters(low.decode())
+                found[word] = known[low] + self._marks[word[-1:]] if letters is not word else known[low]
+            else:
+                others.append(word)
+        return found | self._joined_ids(others)
+
+    def _joined_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        separator = np.frombuffer(self._separator, "<u4")[0]
+        alone = [w for w in words if SEPARATOR.encode() in w]
+        found = dict(zip(alone, self._ids([w.decode() for w in alone])))
+        words = [w for w in words if w not in found] if alone else words
+        groups = [words[i:i + WORDS_PER_TEXT] for i in range(0, len(words), WORDS_PER_TEXT)]
+        between = f" {SEPARATOR} ".encode()
+        for group, ids in zip(groups, self._ids([between.join(g).decode() for g in groups])):
+            ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == separator) * 4).tolist()
+            found.update(zip(group, (ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)]))))
+        return found
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if not self._by_word:
             return self._ids(texts)
         # bytes.split() breaks at ASCII white space alone.
         split = [t.encode().split() for t in texts]
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
-        unseen = [w for w in set().union(*split) if w not in self._cache]
-        self._cache.update(zip(unseen, self._ids([w.decode() for w in unseen])))
-        lookup = self._cache.__getitem__
-        return [b"".join(map(lookup, words)) for words in split]
+        if len(self._recent) > CACHED_WORDS:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        new = [w for w in set().union(*split) if w not in recent]
+        recent.update((w, older[w]) for w in new if w in older)
+        recent.update(self._word_ids([w for w in new if w not in older]))
+        return [b"".join(map(recent.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per tokenizer file and Python worker."""
+    """One encoder per tokenizer file and Python worker, on the worker's own core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
