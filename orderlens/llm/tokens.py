@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -13,7 +14,7 @@ CACHED_WORDS = 1 << 19
 # Stands between words that are encoded together.
 SEPARATOR = "\x01"
 WORDS_PER_TEXT = 2000
-MARKS = (b".", b",")
+PUNCTUATION = string.punctuation.encode()
 
 
 class TextEncoder:
@@ -34,8 +35,7 @@ class TextEncoder:
         self._separator = self._ids([SEPARATOR])[0]
         self._by_word = whole == b"".join(parts) and len(self._separator) == 4
         # Whether case is folded and a word of plain letters goes to the model as it stands.
-        self._marks = dict(zip(MARKS, self._ids([m.decode() for m in MARKS])))
-        self._plain = self._ids(["The Cat."])[0] == self._letters("the") + self._letters("cat") + self._marks[b"."]
+        self._plain = self._ids(["The Cat.,"])[0] == b"".join([*map(self._letters, ("the", "cat")), *self._ids([".,"])])
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
@@ -50,12 +50,14 @@ class TextEncoder:
             return self._joined_ids(words)
         found, others, known = {}, [], {}
         for word in words:
-            letters = word[:-1] if word[-1:] in self._marks else word
+            letters = word.rstrip(PUNCTUATION)
             if letters.isalpha():
-                low = letters.lower()
+                low, marks = letters.lower(), word[len(letters):]
                 if low not in known:
                     known[low] = self._letters(low.decode())
-                found[word] = known[low] + self._marks[word[-1:]] if letters is not word else known[low]
+                if marks not in known:
+                    known[marks] = self._ids([marks.decode()])[0]
+                found[word] = known[low] + known[marks]
             else:
                 others.append(word)
         return found | self._joined_ids(others)
