@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Decimal places kept when a DOUBLE amount is summed exactly.  Raw amounts
-# carry at most three places, so six leave room and still round-trip.
-MONEY_SCALE = 6
-MONEY_TYPE = DecimalType(18, MONEY_SCALE)
-TOTAL_TYPE = DecimalType(28, MONEY_SCALE)
+# rarely carry more than three places; ten leave 28 digits before the point.
+MONEY_SCALE = 10
+MONEY_TYPE = DecimalType(38, MONEY_SCALE)
 _WHOLE = DecimalType(38, 0)
 
 
-def exact(col: Column, total: bool = False) -> Column:
-    """An amount (or, with ``total``, an already summed amount) as an exact decimal."""
-    return col.cast(TOTAL_TYPE if total else MONEY_TYPE)
+def exact(col: Column) -> Column:
+    """An amount as an exact decimal."""
+    return col.cast(MONEY_TYPE)
 
 
-def exact_sum(col: Column, total: bool = False) -> Column:
+def exact_sum(col: Column) -> Column:
     """Exact decimal sum of a DOUBLE column; NULLs ignored, NULL when none is present."""
-    return F.sum(exact(col, total))
+    return F.sum(exact(col))
 
 
 def to_double(col: Column) -> Column:

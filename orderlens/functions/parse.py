@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import trim_spaces
 
-# Exactly four digits, dash, two digits, dash, two digits.  ``\z`` is the very
+# Exactly four digits (years start at 0001), dash, two digits, dash, two digits.  ``\z`` is the very
 # end of the text (``$`` would also match before a final line break).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Optional sign, digits, optional fraction of a dot and digits.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"

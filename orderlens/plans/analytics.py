@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from orderlens.functions import exact, exact_sum, month_start, parse_iso_date, to_double
 from orderlens.operators.ranking import (
     cumulative_by_value,
-    join_per_value,
     nearest_rank_percentiles,
     null_safe_join,
 )
@@ -48,7 +47,7 @@ def revenue_by_tier(summary: DataFrame) -> DataFrame:
     grouped = summary.groupBy("tier").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("completed_orders").cast("long").alias("completed_orders"),
-        exact_sum(F.col("total_revenue"), total=True).alias("_revenue"),
+        exact_sum(F.col("total_revenue")).alias("_revenue"),
         F.count("total_revenue").alias("_with_revenue"),
     )
     revenue = to_double(F.col("_revenue"))
@@ -102,20 +101,18 @@ def top_customers_by_revenue(summary: DataFrame, k: int = 100) -> DataFrame:
 def customer_rank_in_tier(summary: DataFrame) -> DataFrame:
     """Dense revenue rank (highest first) and revenue share within each tier.
 
-    Both come from range-partitioned cumulative sums over distinct (tier,
-    revenue) values, joined back on (tier, revenue): no step groups all rows
-    of a tier together, however few tiers there are.
+    Ranks come from range-partitioned cumulative counts over distinct (tier,
+    revenue) values, joined back on both: no step groups all rows of a tier
+    together, however few tiers there are.
     """
     with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
-    revenue = exact(F.col("total_revenue"), total=True)
-    per_value = with_revenue.groupBy("tier", "total_revenue").agg(F.sum(revenue).alias("_amount"))
+    revenue = exact(F.col("total_revenue"))
+    per_value = with_revenue.select("tier", "total_revenue").distinct()
     ranks = cumulative_by_value(per_value, ["tier"], "total_revenue", weight=F.lit(1).cast("long"),
                                 descending=True).select("tier", "total_revenue",
                                                         F.col("through").cast("int").alias("tier_rank"))
-    totals = cumulative_by_value(per_value, ["tier"], "total_revenue", weight=F.col("_amount")) \
-        .select("tier", "total_revenue", to_double(F.col("group_total")).alias("_tier_total"))
-    joined = null_safe_join(null_safe_join(with_revenue, ranks, ["tier", "total_revenue"]), totals,
-                            ["tier", "total_revenue"])
+    totals = with_revenue.groupBy("tier").agg(to_double(F.sum(revenue)).alias("_tier_total"))
+    joined = null_safe_join(null_safe_join(with_revenue, ranks, ["tier", "total_revenue"]), totals, ["tier"])
     return joined.select(
         "customer_id", "full_name", "tier", "total_revenue", "tier_rank",
         F.when(F.col("_tier_total") != 0, F.col("total_revenue") / F.col("_tier_total")).alias("tier_share"),
@@ -157,8 +154,7 @@ def _customer_months(enriched: DataFrame) -> DataFrame:
     """Distinct (customer_id, month) of completed, dated rows, with the customer's first month."""
     months = (completed_rows(enriched).where(F.col("order_date").isNotNull())
               .select("customer_id", month_start(F.col("order_date")).alias("month")).distinct())
-    first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    return months.join(first, "customer_id")
+    return months.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
 
 
 def new_vs_returning_customers(enriched: DataFrame) -> DataFrame:
@@ -229,9 +225,9 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> Data
         return cumulative_by_value(base, [], value, descending=descending) \
             .select(value, F.col("before").alias(f"_w_{value}"))
 
-    scored = join_per_value(base, worse("recency_days", True), "recency_days")
-    scored = join_per_value(scored, worse("frequency", False), "frequency", counted_on=base)
-    scored = join_per_value(scored, worse("monetary", False), "monetary", counted_on=base)
+    scored = base.join(worse("recency_days", True), "recency_days")
+    scored = scored.join(worse("frequency", False), "frequency")
+    scored = scored.join(worse("monetary", False), "monetary")
 
     def score(value):
         return (F.floor(F.col(f"_w_{value}") * 5 / n) + 1).cast("int")
@@ -252,8 +248,8 @@ def revenue_concentration(summary: DataFrame, fractions=(0.01, 0.1, 0.5)) -> Dat
     with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
     cum = cumulative_by_value(with_revenue, [], "total_revenue", descending=True)
     n = with_revenue.agg(F.count(F.lit(1))).scalar()
-    total = with_revenue.agg(exact_sum(F.col("total_revenue"), total=True)).scalar()
-    value = exact(F.col("total_revenue"), total=True)
+    total = with_revenue.agg(exact_sum(F.col("total_revenue"))).scalar()
+    value = exact(F.col("total_revenue"))
     tops = [F.ceil(F.lit(Decimal(str(f))) * n).cast("long") for f in fractions]
     sums = cum.agg(*[
         F.sum(value * F.greatest(F.least(F.col("through"), m) - F.col("before"), F.lit(0))).alias(f"_s{i}")

@@ -292,7 +292,7 @@ def layer_reconciliation(raw_orders: DataFrame, stg_orders: DataFrame, enriched:
     top = summary.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("completed_orders").cast("long").alias("completed_rows"),
-        to_double(exact_sum(F.col("total_revenue"), total=True)).alias("revenue"),
+        to_double(exact_sum(F.col("total_revenue"))).alias("revenue"),
     ).select(F.lit("customer_orders").alias("layer"), "*")
     return raw.unionByName(line_layer(stg_orders, "stg_orders")) \
         .unionByName(line_layer(enriched, "int_orders_enriched")).unionByName(top)

@@ -12,12 +12,6 @@ from orderlens.plans.staging import (
     TYPED_ORDERS_SQL,
 )
 
-ENRICHED_COLUMNS = (
-    "order_id", "customer_id", "full_name", "tier", "order_date", "status",
-    "order_amount", "country_code", "is_completed",
-)
-
-
 def customer_attributes(stg_customers: DataFrame) -> DataFrame:
     """The customer columns enrichment needs, pruned before the join."""
     return stg_customers.select("customer_id", "full_name", "tier")

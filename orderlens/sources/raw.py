@@ -19,12 +19,19 @@ CUSTOMER_TEXT_COLUMNS = ("customer_id", "first_name", "last_name", "email", "sig
 LEDGER_SCHEMA = "file_id BIGINT, file_name STRING, kind STRING, arrived_at TIMESTAMP"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """CSV with a header, every column as text; optionally select ``columns`` by name."""
+def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
+                  multi_line: bool = False) -> DataFrame:
+    """CSV with a header, every column as text; optionally select ``columns`` by name.
+
+    All files of a folder must have their columns in one order; another order
+    is an error.  ``multi_line`` allows line breaks inside quoted fields, at the
+    price of reading each file in one task.
+    """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -88,4 +95,4 @@ class RawInputs:
         """One row per landed file: ``file_id``, ``file_name``, ``kind``, ``arrived_at``."""
         if self.ledger_path is None:
             raise ValueError("no ledger of landed files was given")
-        return self.spark.read.format(self.fmt).schema(LEDGER_SCHEMA).load(self.ledger_path)
+        return self.spark.read.format(self.fmt).option("header", True).schema(LEDGER_SCHEMA).load(self.ledger_path)

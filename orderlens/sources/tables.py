@@ -113,46 +113,6 @@ class TableStore:
         return WriteResult(stored, stored.count() - before)
 
 
-class RunInProgress(RuntimeError):
-    """Another run holds the lock on these tables."""
-
-
-class RunLock:
-    """One run at a time over a set of tables, via a lock file created atomically.
-
-    A run that stopped without releasing leaves its lock; a lock older than
-    ``stale_after_s`` is taken to be such a leftover and is replaced, so a
-    rerun can repair the tables.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, stale_after_s: int = 6 * 3600):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/_run.lock"
-        self.stale_after_s = stale_after_s
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def __enter__(self) -> "RunLock":
-        import time
-
-        fs, p = self._fs()
-        if fs.exists(p):
-            age_s = time.time() - fs.getFileStatus(p).getModificationTime() / 1000
-            if age_s < self.stale_after_s:
-                raise RunInProgress(f"another run holds {self.path}")
-            fs.delete(p, False)
-        if not fs.createNewFile(p):
-            raise RunInProgress(f"another run holds {self.path}")
-        return self
-
-    def __exit__(self, *exc) -> None:
-        fs, p = self._fs()
-        fs.delete(p, False)
-
-
 def transform_csv_into(
     spark: SparkSession, transform, source_path: str, store: TableStore, name: str
 ) -> WriteResult:
@@ -181,12 +141,6 @@ class CatalogTableStore:
     database: str
     fmt: str = "parquet"
 
-    @property
-    def root(self) -> str:
-        """A folder for the run lock: the database's own location."""
-        row = self.spark.sql(f"DESCRIBE DATABASE {self.database}").where("info_name = 'Location'").first()
-        return row["info_value"]
-
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 

@@ -97,39 +97,29 @@ def daily_revenue(spark: SparkSession, landing_dir: str, ledger: DataFrame, tabl
 # -- first-seen line per order id ---------------------------------------------
 
 _LINE_FIELDS = ("status", "amount_usd", "customer_id", "order_date", "country_code")
-FIRST_SEEN_LOG_SCHEMA = "arrived_at TIMESTAMP, file_id BIGINT"
 
 
 def first_seen_orders(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str,
                       checkpoint: str, files_per_batch: int = 256) -> DataFrame:
     """The first line to arrive for each order id, staged but never dropped for its amount.
 
-    Spark's streaming aggregation keeps, per order id in its state store, the
-    least line by (arrival, file id, line text).  Files are taken in arrival
-    order, so an id whose least line sits past the last position already
-    emitted is new in this batch; only those are appended.  Each batch touches
-    the state of its own ids only, and a restart resumes from the checkpointed
-    state, so no second line is ever admitted.
+    Spark's streaming aggregation keeps, per order id in its state store, when
+    the id was first and last seen.  An id is new in a batch exactly when both
+    are that batch's time; its least line by (arrival, file id, line text) is
+    then appended.  No id is lost when files are taken out of arrival order,
+    and a restart resumes from the checkpointed state, so no second line is
+    ever admitted.
     """
     table = BatchAppendTable(spark, table_root)
-    positions = BatchAppendTable(spark, table_root.rstrip("/") + "_positions", FIRST_SEEN_LOG_SCHEMA)
     stream = with_arrival(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
                           ledger).where(F.col("order_id").isNotNull())
-    firsts = stream.groupBy("order_id").agg(
-        F.min(F.struct("arrived_at", "file_id", *_LINE_FIELDS)).alias("first"))
+    firsts = stream.withColumn("seen", F.current_timestamp()).groupBy("order_id").agg(
+        F.min(F.struct("arrived_at", "file_id", *_LINE_FIELDS)).alias("first"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        last = positions.read(before=batch_id).agg(F.max(F.struct("arrived_at", "file_id")).alias("p")).first()["p"]
-        rows = batch.select("order_id", "first.*")
-        if last is not None:
-            after = (F.col("arrived_at") > F.lit(last["arrived_at"])) | (
-                (F.col("arrived_at") == F.lit(last["arrived_at"])) & (F.col("file_id") > F.lit(last["file_id"])))
-            rows = rows.where(after)
-        rows = rows.cache()
-        table.write(typed_orders(rows.drop("arrived_at")), batch_id)
-        positions.write(rows.agg(F.max(F.struct("arrived_at", "file_id")).alias("p"))
-                        .where(F.col("p").isNotNull()).select("p.*"), batch_id)
-        rows.unpersist()
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("order_id", "first.*")
+        table.write(typed_orders(new.drop("arrived_at")), batch_id)
 
     run_stateful(firsts, checkpoint, on_batch, "update")
     return table.read().drop("batch_id")

@@ -90,15 +90,3 @@ def test_status_keeps_tabs_and_no_break_spaces(spark):
     assert got == ["pending", "\tcompleted", "completed\u00a0", None]
 
 
-def test_plain_double_summary_is_close_to_exact(raw):
-    orders, customers = raw
-    enriched = enrich_orders(stage_orders(orders, False), stage_customers(customers))
-    exact = {(r.customer_id, r.tier): r for r in customer_summary(enriched).collect()}
-    plain = {(r.customer_id, r.tier): r for r in customer_summary(enriched, exact_money=False).collect()}
-    assert exact.keys() == plain.keys()
-    for k, r in plain.items():
-        e = exact[k]
-        assert (r.total_orders, r.completed_orders) == (e.total_orders, e.completed_orders)
-        assert (r.total_revenue is None) == (e.total_revenue is None)
-        if r.total_revenue is not None:
-            assert abs(r.total_revenue - e.total_revenue) < 1e-9

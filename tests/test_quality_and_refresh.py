@@ -84,15 +84,30 @@ def test_gate_on_separate_frames(spark, raw_csv):
     assert set(per_check) == {1, 2, 3, 4, 7, 9}
 
 
-def test_refresh_runs_do_not_overlap(clean_csv, tmp_path, spark):
-    from orderlens.sources.tables import RunInProgress, RunLock
+def test_rerun_repairs_a_stopped_refresh(clean_csv, tmp_path, spark, monkeypatch):
+    from orderlens.plans import refresh
 
-    root = str(tmp_path / "warehouse")
-    store = TableStore(spark, root)
-    with RunLock(spark, root):
-        with pytest.raises(RunInProgress):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "customer_summary", stop)
+        with pytest.raises(KeyboardInterrupt):
             full_refresh(clean_csv, store)
-    assert full_refresh(clean_csv, store).failure is None
+    result = full_refresh(clean_csv, store)
+    assert result.failure is None and result.summary.count() > 0
+
+
+def test_csv_files_with_reordered_headers_are_refused(spark, tmp_path):
+    from orderlens.sources.raw import ORDER_TEXT_COLUMNS, read_csv_text
+
+    # Made-up lines under two column orders.
+    (tmp_path / "a.csv").write_text("order_id,customer_id,order_date,status,amount_usd,country_code\n1,C1,2023-01-01,completed,1.00,US\n")
+    (tmp_path / "b.csv").write_text("customer_id,order_id,order_date,status,amount_usd,country_code\nC2,2,2023-01-01,completed,1.00,US\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv_text(spark, str(tmp_path), ORDER_TEXT_COLUMNS).collect()
 
 
 def test_csv_round_trip_keeps_text_and_spaces_and_reads_empty_as_null(spark, tmp_path):
@@ -104,7 +119,7 @@ def test_csv_round_trip_keeps_text_and_spaces_and_reads_empty_as_null(spark, tmp
     path = str(tmp_path / "round_trip")
     (df.write.option("header", True).option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""').csv(path))
-    back = read_csv_text(spark, path, ("id", "empty", "spaced", "quoted"))
+    back = read_csv_text(spark, path, ("id", "empty", "spaced", "quoted"), multi_line=True)
     # Raw inputs treat an empty field as NULL, quoted or not.
     want = [("1", None, " a ", "x,y"), ("2", None, "b", "line\nbreak")]
     assert sorted(tuple(r) for r in back.collect()) == want
