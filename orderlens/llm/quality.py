@@ -12,13 +12,14 @@ to the same sketch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import stored_table
-from orderlens.llm.words import WHITE_SPACE, text_or_empty, word_count, words_of
+from orderlens.llm.words import WHITE_SPACE, text_or_empty, words_of
 from orderlens.sources.tables import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -35,65 +36,81 @@ OUTLIER_WIDTHS = 3.0
 PRIOR_DOCUMENTS = 20.0
 
 
-def symbol_count(text: Column) -> Column:
-    return (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long")
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it.
+
+    Unlike a helper column, this holds when Spark moves the expression into a filter.
+    """
+    return F.transform(F.array(value), use)[0]
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE_SPACE, "")) > 0)
-    return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    return bound(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
 
 
-def cheap_measures(text: Column) -> dict[str, Column]:
-    """The counts that need no comparison of phrases."""
-    return {
-        "n_words": word_count(text),
-        "word_chars": F.length(F.translate(text, WHITE_SPACE, "")).cast("long"),
-        "n_symbols": symbol_count(text),
-        "n_dup_lines": repeated_lines(text),
-        "_lines": F.size(F.split(text, "\n")),
-    }
-
-
-def with_repeated_words(df: DataFrame, text: str, name: str, window: int = 3) -> DataFrame:
-    """Add the number of words that lie in a run of ``window`` words found twice or more in the text."""
-    words = F.col("_words")
+def repeated_words(words: Column, window: int = 3) -> Column:
+    """Words in a run of ``window`` words that is found twice or more in the text."""
     runs = F.when(F.size(words) >= window, F.transform(
         F.sequence(F.lit(1), F.size(words) - (window - 1)),
         lambda i: F.concat_ws(" ", *[F.element_at(words, i + k) for k in range(window)])))
-    # Equal runs are neighbours once sorted; texts without any are not sorted.
-    ordered = F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), F.sort_array(F.transform(
-        "_runs", lambda run, i: F.struct(run.alias("run"), i.alias("at")))))
-    s = F.col("_sorted")
-
-    def run_at(i: Column) -> Column:
-        return F.get(s, i)["run"]
-
-    repeated = F.sort_array(F.transform(
-        F.filter(s, lambda x, i: F.coalesce(run_at(i - 1) == x.run, F.lit(False)) | F.coalesce(run_at(i + 1) == x.run, F.lit(False))),
-        lambda x: x["at"]))
-    # Each run adds the words up to the next one, at most all of its own.
-    covered = F.aggregate("_repeated", F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")), lambda acc, at: F.struct(
-        (acc.n + F.least(F.lit(window), at - acc["last"])).alias("n"), at.alias("last")))["n"]
-    return df.withColumn("_words", words_of(F.col(text))).withColumn("_runs", runs).withColumn("_sorted", ordered) \
-        .withColumn("_repeated", repeated).withColumn(name, F.coalesce(covered, F.lit(0)).cast("long")) \
-        .drop("_words", "_runs", "_sorted", "_repeated")
-
-
-def measure_values() -> dict[str, Column]:
-    """The measures compared within a language and source, from the counts; NULL without words."""
+
+    def covered(run: Column) -> Column:
+        # Equal runs are neighbours once sorted.
+        ordered = F.sort_array(F.transform(run, lambda r, i: F.struct(r.alias("run"), i.alias("at"))))
+        places = bound(ordered, lambda s: F.sort_array(F.transform(F.filter(s, lambda x, i: F.coalesce(
+            (F.get(s, i - 1)["run"] == x["run"]), F.lit(False)) | F.coalesce(F.get(s, i + 1)["run"] == x["run"], F.lit(False))),
+            lambda x: x["at"])))
+        # Each run adds its words up to the next one, at most all of them.
+        return F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")), lambda acc, at: F.struct(
+            (acc["n"] + F.least(F.lit(window), at - acc["last"])).alias("n"), at.alias("last")))["n"]
+
+    # Texts without equal runs need no sorting.
+    found = bound(runs, lambda run: F.when(F.size(F.array_distinct(run)) < F.size(run), covered(run)))
+    return F.coalesce(found, F.lit(0))
+
+
+def text_counts(text: Column, phrases: bool = True) -> Column:
+    """What the rules look at, as one struct of longs; without ``phrases`` no repeated words."""
+    def counts(words: Column) -> Column:
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.translate(text, WHITE_SPACE, "")),
+            "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+            "n_dup_lines": repeated_lines(text),
+            "n_lines": F.size(F.split(text, "\n")),
+        } | ({"n_repeat_words": repeated_words(words)} if phrases else {})
+        return F.struct(*[c.cast("long").alias(name) for name, c in found.items()])
+
+    return bound(words_of(text), counts)
+
+
+def measure_values(counts: Column) -> dict[str, Column]:
+    """The measures compared within a language and source; NULL without words."""
     return {
-        "symbol_share": F.try_divide("n_symbols", "word_chars"),
-        "dup_line_share": F.when(F.col("n_words") > 0, F.col("n_dup_lines") / F.col("_lines")),
-        "word_length": F.try_divide("word_chars", "n_words"),
+        "symbol_share": F.try_divide(counts["n_symbols"], counts["word_chars"]),
+        "dup_line_share": F.when(counts["n_words"] > 0, counts["n_dup_lines"] / counts["n_lines"]),
+        "word_length": F.try_divide(counts["word_chars"], counts["n_words"]),
     }
 
 
+def base_failure(counts: Column) -> Column:
+    return (counts["n_words"] < 50) | (counts["n_repeat_words"] * 100 > counts["n_words"] * 50)
+
+
+def verdict(counts: Column) -> Column:
+    """Whether a text passes, given the limits of its language and source in the same row."""
+    usual = ~base_failure(counts)
+    for measure, value in measure_values(counts).items():
+        usual = usual & F.coalesce(value <= F.col(f"{measure}_limit"), F.lit(True))
+    return usual
+
+
 def quantile_sketches(counts: DataFrame) -> DataFrame:
     """Documents per ``lang``, ``source``, ``measure`` and value ``bucket``."""
     values = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in measure_values().items()]))
+        F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in measure_values(F.col("counts")).items()]))
     bucket = F.ceil(F.log(F.greatest("v.value", F.lit(LEAST_VALUE)) / LEAST_VALUE) / log(BUCKET_GROWTH)).cast("int")
     return counts.select("lang", "source", values.alias("v")).where(F.col("v.value").isNotNull()) \
         .groupBy("lang", "source", "v.measure", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
@@ -134,15 +151,9 @@ def learned_limits(counts: DataFrame) -> DataFrame:
         F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(f"{m}_limit") for m in MEASURES]), "quality-limits")
 
 
-def _judged(counts: DataFrame, limits: DataFrame, lang: str, source: str) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with all counts."""
+def _with_limits(rows: DataFrame, limits: DataFrame, lang: str, source: str) -> DataFrame:
     own = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[f"{m}_limit" for m in MEASURES])
-    joined = counts.join(own, counts[lang].eqNullSafe(own["_lang"]) & counts[source].eqNullSafe(own["_source"]), "left")
-    base = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    usual = F.lit(True)
-    for measure, value in measure_values().items():
-        usual = usual & F.coalesce(value <= F.col(f"{measure}_limit"), F.lit(True))
-    return joined.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & usual)
+    return rows.join(own, rows[lang].eqNullSafe(own["_lang"]) & rows[source].eqNullSafe(own["_source"]), "left")
 
 
 def document_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -153,11 +164,12 @@ def document_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     of their own.  Repeated rows are judged alike.  Other columns are ignored;
     an empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
-                       text_or_empty(F.col(text_col)).alias("_text"))
-    counts = materialize(with_repeated_words(rows.withColumns(cheap_measures(F.col("_text"))), "_text", "n_repeat_words").drop("_text"))
-    return _judged(counts, learned_limits(counts), "lang", "source").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    rows = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
+                                   text_counts(text_or_empty(F.col(text_col))).alias("counts")))
+    counts = F.col("counts")
+    return _with_limits(rows, learned_limits(rows), "lang", "source").select(
+        "doc_id", *[f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        base_failure(counts).alias("base_failed"), verdict(counts).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -167,9 +179,9 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str =
     each row where it lies, so texts are not moved.
     """
     text = text_or_empty(F.col(text_col))
-    learned = learned_limits(docs.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), text.alias("_text"))
-                             .withColumns(cheap_measures(F.col("_text"))).drop("_text"))
-    row = docs.select(F.struct(*docs.columns).alias("_row"), text.alias("_text"), F.col(lang_col).alias("_own_lang"),
-                      F.col(source_col).alias("_own_source")).withColumns(cheap_measures(F.col("_text")))
-    judged = _judged(with_repeated_words(row, "_text", "n_repeat_words"), learned, "_own_lang", "_own_source")
-    return judged.where("kept").select("_row.*")
+    learned = learned_limits(materialize(docs.select(
+        F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), text_counts(text, phrases=False).alias("counts"))))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), text.alias("_text"), F.col(lang_col).alias("_own_lang"),
+                       F.col(source_col).alias("_own_source"))
+    return _with_limits(rows, learned, "_own_lang", "_own_source") \
+        .where(bound(text_counts(F.col("_text")), verdict)).select("_row.*")

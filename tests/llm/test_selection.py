@@ -52,8 +52,9 @@ def test_quality_limits_follow_the_source(spark):
 
 def test_sketch_quantiles_are_close(spark):
     rows = [("en", "a", "symbol_share", i / 1000) for i in range(1, 1001)]
-    counts = spark.createDataFrame([(r[0], r[1], int(r[3] * 1000), 1000, 0, 100, 1) for r in rows],
-                                   "lang string, source string, n_symbols long, word_chars long, n_dup_lines long, n_words long, _lines int")
+    counts = spark.createDataFrame(
+        [(r[0], r[1], (int(r[3] * 1000), 1000, 0, 100, 1)) for r in rows], "lang string, source string, "
+        "counts struct<n_symbols: long, word_chars: long, n_dup_lines: long, n_words: long, n_lines: long>")
     sketch = quality.quantile_sketches(counts)
     limit = quality.sketch_limits(sketch, ["source"]).where("measure = 'symbol_share'").first()["limit"]
     assert limit == pytest.approx(0.75 + 3 * 0.5, rel=0.05)
