@@ -242,4 +242,6 @@ def remove_repeated_spans(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         return b"".join(_kept_words(pieces, [(s["start"], s["windows"]) for s in spans], size)).decode()
 
     marked = with_repeated_spans(docs, size, id_col, text_col)
-    return marked.withColumn(text_col, F.udf(cut, "string", useArrow=True)(text_col, "_spans")).where(F.col("_spans").isNull() | (F.col(text_col) != "")).select(*docs.columns)
+    # Not to be computed again in the filter below.
+    once = F.udf(cut, "string", useArrow=True).asNondeterministic()
+    return marked.withColumn(text_col, once(text_col, "_spans")).where(F.col("_spans").isNull() | (F.col(text_col) != "")).select(*docs.columns)

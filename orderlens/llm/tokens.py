@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 # Distinct words remembered per Python worker before the least recently used half goes.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 # Stands between words that are encoded together.
 SEPARATOR = "\x01"
 WORDS_PER_TEXT = 2000

@@ -107,7 +107,7 @@ def window_hashes(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:n]) * down[:n])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most about ``max_bytes`` of text, whole texts only."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
     begin = 0
