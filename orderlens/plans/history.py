@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranking import null_safe_join
 from orderlens.plans.audits import with_arrival
 
 
@@ -66,8 +67,8 @@ def extend_tier_history(history: DataFrame, new_lines: DataFrame, ledger: DataFr
     """
     arrived = with_arrival(new_lines.select("customer_id", "tier", "file_id"), ledger)
     touched = arrived.select("customer_id").distinct()
-    mine = history.join(touched, "customer_id", "left_semi")
-    others = history.join(touched, "customer_id", "left_anti")
+    mine = null_safe_join(history, touched, ["customer_id"], "left_semi")
+    others = null_safe_join(history, touched, ["customer_id"], "left_anti")
     open_version = mine.where("is_current").select(
         "customer_id", "tier", F.lit(None).cast("long").alias("file_id"), F.col("valid_from").alias("arrived_at"))
     recomputed = tier_runs(open_version.unionByName(arrived))

@@ -6,7 +6,7 @@
   store by a streaming minimum, so a restart never admits a second line and
   each batch looks up only its own ids.
 * ``customer_totals``: Spark's streaming aggregation in update mode; changed
-  customers are upserted into the stored table after each batch.
+  customers are stored after each batch.
 * ``file_quality``: per-file violation counts with a running total in arrival
   order, alerting on files with violations.
 * ``arrivals_by_hour``: files and lines per arrival hour, added per batch.
@@ -38,6 +38,7 @@ from orderlens.plans.staging import (
     typed_orders,
     valid_amount,
 )
+from orderlens.sources.tables import materialize
 from orderlens.streaming.landing import (
     ORDER_LINE_SCHEMA,
     landed_lines,
@@ -45,7 +46,7 @@ from orderlens.streaming.landing import (
     run_stateful,
     with_arrival,
 )
-from orderlens.streaming.sinks import BatchAppendTable, VersionedTable, add_counts, upsert
+from orderlens.streaming.sinks import BatchAppendTable, KeyedTable, add_counts
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +82,13 @@ def daily_revenue(spark: SparkSession, landing_dir: str, ledger: DataFrame, tabl
                   allowed_lateness_days: int = 3, drop_invalid_amounts: bool = True,
                   files_per_batch: int = 256) -> DataFrame:
     """Completed revenue per order day, lines arriving too late after the day counted apart."""
-    table = VersionedTable(spark, table_root, DAILY_STATE_SCHEMA)
+    table = KeyedTable(spark, table_root, DAILY_STATE_SCHEMA, "order_date")
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = daily_partials(with_arrival(batch, ledger), allowed_lateness_days, drop_invalid_amounts)
-        table.write(add_counts(table.read(before=batch_id), partial, ["order_date"],
+        partial = materialize(daily_partials(with_arrival(batch, ledger), allowed_lateness_days, drop_invalid_amounts))
+        # Days without new lines are neither read into the sums nor written again.
+        table.write(add_counts(table.read(before=batch_id, keys=partial), partial, ["order_date"],
                                ["completed_orders", "revenue", "late_dropped"]), batch_id)
 
     run_available(stream, checkpoint, on_batch)
@@ -136,7 +138,7 @@ CUSTOMER_TOTALS_SCHEMA = StructType([
 def customer_totals(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
                     drop_invalid_amounts: bool = True, files_per_batch: int = 256) -> DataFrame:
     """Completed lines, exact revenue and last order date per customer id, kept current."""
-    table = VersionedTable(spark, table_root, CUSTOMER_TOTALS_SCHEMA)
+    table = KeyedTable(spark, table_root, CUSTOMER_TOTALS_SCHEMA, "customer_id")
     staged = stage_orders(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
                           drop_invalid_amounts).drop("loaded_at")
     completed = F.col("status") == "completed"
@@ -147,8 +149,7 @@ def customer_totals(spark: SparkSession, landing_dir: str, table_root: str, chec
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("completed_orders") > 0)
-        table.write(upsert(table.read(before=batch_id), changed, ["customer_id"]), batch_id)
+        table.write(batch.where(F.col("completed_orders") > 0), batch_id)
 
     run_stateful(totals, checkpoint, on_batch, "update")
     return table.read().select("customer_id", "completed_orders", to_double(F.col("revenue")).alias("revenue"),
@@ -214,14 +215,14 @@ def arrivals_by_hour(spark: SparkSession, landing_dir: str, ledger: DataFrame, t
 
     A file lands in exactly one batch, so per-batch distinct file counts add up exactly.
     """
-    table = VersionedTable(spark, table_root, ARRIVALS_SCHEMA)
+    table = KeyedTable(spark, table_root, ARRIVALS_SCHEMA, "arrival_hour")
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines = with_arrival(batch.select("file_id"), ledger)
-        partial = lines.groupBy(utc_hour(F.col("arrived_at")).alias("arrival_hour")).agg(
-            F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines"))
-        table.write(add_counts(table.read(before=batch_id), partial, ["arrival_hour"], ["files", "lines"]),
+        partial = materialize(lines.groupBy(utc_hour(F.col("arrived_at")).alias("arrival_hour")).agg(
+            F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines")))
+        table.write(add_counts(table.read(before=batch_id, keys=partial), partial, ["arrival_hour"], ["files", "lines"]),
                     batch_id)
 
     run_available(stream, checkpoint, on_batch)

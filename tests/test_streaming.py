@@ -9,9 +9,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.plans.staging import stage_customers, stage_orders
 from orderlens.streaming import aggregates, ingest, merge
+from orderlens.streaming.sinks import KeyedTable
 from tests.conftest import rows_of
 
 ORDER_FIELDS = ["order_id", "customer_id", "order_date", "status", "amount_usd", "country_code"]
@@ -148,3 +150,76 @@ def test_customer_totals_and_file_quality(spark, landing, tmp_path):
     hours = aggregates.arrivals_by_hour(spark, landing.root, landing.ledger(), str(tmp_path / "h"),
                                         str(tmp_path / "ck3"), files_per_batch=1)
     assert sorted((r.files, r.lines) for r in hours.collect()) == [(1, 3), (1, 3)]
+
+
+def test_keyed_table_stores_only_changed_keys(spark, tmp_path):
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, "k")
+    assert table.read().count() == 0
+
+    def write(rows, batch_id):
+        table.write(spark.createDataFrame(rows, "k string, v long, _removed boolean"), batch_id)
+
+    write([("a", 1, False), ("a", 2, False), ("b", 3, False), (None, 4, False)], 0)
+    write([("a", 5, False), ("b", None, True)], 1)
+    assert rows_of(table.read()) == rows_of(spark.createDataFrame([("a", 5), (None, 4)], schema))
+    assert table.changes(1).count() == 2
+    assert rows_of(table.read(before=1, keys=spark.createDataFrame([(None,), ("b",)], "k string"))) == rows_of(
+        spark.createDataFrame([("b", 3), (None, 4)], schema))
+    table.compact()
+    write([("b", 6, False)], 2)
+    want = rows_of(spark.createDataFrame([("a", 5), ("b", 6), (None, 4)], schema))
+    assert rows_of(table.read()) == want
+    # A batch that stopped before it was complete does not count.
+    os.makedirs(str(tmp_path / "t" / "batch_id=3"))
+    assert rows_of(table.read()) == want
+
+
+def test_merge_stopped_half_way_is_repaired_by_the_next_run(spark, landing, tmp_path, monkeypatch):
+    customers = stage_customers(spark.createDataFrame(
+        [("K1", "Ann", "Lee", "a@example.com", "2023-01-01", "gold"),
+         ("K2", "Bo", None, "b@example.com", "2023-01-01", "silver")],
+        "customer_id string, first_name string, last_name string, email string, signup_date string, tier string"))
+    out = str(tmp_path)
+
+    def run():
+        return merge.merge_landed_orders(spark, landing.root, landing.ledger(), customers, out + "/e", out + "/s",
+                                         out + "/ck", files_per_batch=1)
+
+    landing.land(1, [("A", "K1", "2024-01-01", "completed", "10.00", "NO"),
+                     ("B", "K2", "2024-01-01", "completed", "5.00", "NO")], t(1))
+    run()
+    # A moves to another customer; the run stops after the orders are stored and before the summary is.
+    landing.land(2, [("A", "K2", "2024-02-01", "completed", "4.00", "NO")], t(2))
+    with monkeypatch.context() as m:
+        m.setattr(merge, "summary_changes", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    again = run()
+    assert {(r.order_id, r.customer_id, r.order_amount) for r in again.enriched.collect()} == {("A", "K2", 4.0), ("B", "K2", 5.0)}
+    assert {(r.customer_id, r.total_orders, r.total_revenue) for r in again.summary.collect()} == {("K2", 2, 9.0)}
+    # The second batch wrote rows for the two customers it touched and nobody else.
+    _, summary = merge.merged_tables(spark, out + "/e", out + "/s")
+    assert {r.customer_id for r in summary.changes(1).collect()} == {"K1", "K2"}
+
+
+def test_file_missing_from_the_ledger_is_taken_up_by_a_later_run(spark, landing, tmp_path):
+    landing.land(1, [("1", "K1", "2024-01-01", "completed", "10.00", "NO")], t(1))
+    landing.land(2, [("2", "K1", "2024-01-01", "completed", "2.00", "NO")], t(1))
+    late_row = landing.ledger_rows.pop()
+    args = spark, landing.root
+    with pytest.raises(Exception, match="missing from the ledger"):
+        aggregates.daily_revenue(*args, landing.ledger(), str(tmp_path / "d"), str(tmp_path / "ck"), files_per_batch=1)
+    landing.ledger_rows.append(late_row)
+    out = aggregates.daily_revenue(*args, landing.ledger(), str(tmp_path / "d"), str(tmp_path / "ck"), files_per_batch=1)
+    assert [(r.completed_orders, r.revenue) for r in out.collect()] == [(2, 12.0)]
+
+
+def test_first_seen_orders_loses_no_id_when_files_come_out_of_order(spark, landing, tmp_path):
+    # The file taken first arrived last.
+    landing.land(1, [("A", "K1", "2024-01-01", "completed", "1.00", "NO")], t(9))
+    landing.land(2, [("B", "K1", "2024-01-01", "completed", "2.00", "NO")], t(1))
+    landing.land(3, [("C", "K1", "2024-01-01", "completed", "3.00", "NO")], t(5))
+    out = aggregates.first_seen_orders(spark, landing.root, landing.ledger(), str(tmp_path / "f"), str(tmp_path / "ck"),
+                                       files_per_batch=1)
+    assert sorted(r.order_id for r in out.collect()) == ["A", "B", "C"]
