@@ -323,6 +323,11 @@ def cohort_retention(spark: SparkSession, source_dir: str, drop_invalid_amounts:
     return analytics.cohort_retention(_enriched(spark, source_dir, drop_invalid_amounts))
 
 
+def cohort_revenue_curve(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
+    """Revenue of first-month cohorts by months since, with running totals."""
+    return analytics.cohort_revenue_curve(_enriched(spark, source_dir, drop_invalid_amounts))
+
+
 def status_mix_by_month(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
     """Staged lines per month and status, with shares."""
     return analytics.status_mix_by_month(_staged(spark, source_dir, drop_invalid_amounts))

@@ -179,6 +179,21 @@ def cohort_retention(enriched: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
 
 
+def cohort_revenue_curve(enriched: DataFrame) -> DataFrame:
+    """Revenue of each first-month cohort 0, 1, 2, ... months later, and its running total."""
+    zero = F.lit(0).cast("decimal(28,6)")
+    # One row per customer and month, so a customer with very many orders is a small group.
+    months = completed_rows(enriched).where(F.col("order_date").isNotNull()) \
+        .groupBy("customer_id", month_start(F.col("order_date")).alias("month")) \
+        .agg(F.coalesce(exact_sum(F.col("order_amount")), zero).alias("_revenue")) \
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    curve = months.groupBy("cohort_month", months_since.cast("int").alias("months_since")).agg(F.sum("_revenue").alias("_revenue"))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
+    return curve.select("cohort_month", "months_since", to_double(F.col("_revenue")).alias("revenue"),
+                        to_double(F.sum("_revenue").over(so_far)).alias("cumulative_revenue"))
+
+
 def status_mix_by_month(stg_orders: DataFrame) -> DataFrame:
     """Staged lines per (month, status) and each status's share of the month."""
     counted = (stg_orders.where(F.col("order_date").isNotNull())
@@ -375,6 +390,17 @@ s AS (SELECT first_month AS cohort_month, count(*) AS cohort_size FROM m WHERE m
 SELECT cohort_month, months_since, active_customers, cohort_size,
        active_customers / cohort_size AS retention
 FROM a JOIN s USING (cohort_month)""",
+        "cohort_revenue_curve": f"""
+WITH d AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+                  CAST(order_amount AS DECIMAL(18, 6)) AS amount
+           FROM ({E}) AS e WHERE is_completed AND order_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM d GROUP BY ALL),
+g AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+             coalesce(sum(amount), 0) AS revenue
+      FROM d JOIN c USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS DOUBLE) AS cumulative_revenue
+FROM g""",
         "status_mix_by_month": f"""
 SELECT month, status, lines, lines / sum(lines) OVER (PARTITION BY month) AS share
 FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, status, count(*) AS lines
@@ -453,6 +479,7 @@ ORDER_GAPS_SQL = _SQL["order_gaps"]
 RUNNING_REVENUE_SQL = _SQL["running_revenue"]
 NEW_VS_RETURNING_CUSTOMERS_SQL = _SQL["new_vs_returning_customers"]
 COHORT_RETENTION_SQL = _SQL["cohort_retention"]
+COHORT_REVENUE_CURVE_SQL = _SQL["cohort_revenue_curve"]
 STATUS_MIX_BY_MONTH_SQL = _SQL["status_mix_by_month"]
 CANCELLATION_RATE_BY_TIER_SQL = _SQL["cancellation_rate_by_tier"]
 ORDER_VALUE_PERCENTILES_SQL = _SQL["order_value_percentiles"]
