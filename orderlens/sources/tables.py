@@ -151,12 +151,19 @@ class CatalogTableStore:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def overwrite(self, df: DataFrame, name: str) -> WriteResult:
+        return self.overwrite_partitioned(df, name)
+
+    def overwrite_partitioned(self, df: DataFrame, name: str, *columns: str) -> WriteResult:
+        """Replace the table, partitioned by ``columns``."""
         writer = df.write.format(self.fmt).mode("overwrite")
+        if columns:
+            writer = writer.partitionBy(*columns)
         if self.fmt == "delta":
             writer = writer.option("overwriteSchema", "true")
         writer.saveAsTable(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
-        stored = self.read(name)
+        # The catalog lists partition columns last.
+        stored = self.read(name).select(*df.columns)
         return WriteResult(stored, stored.count())
 
     def append(self, df: DataFrame, name: str) -> WriteResult:

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import audits, history
 from orderlens.sources.raw import RawInputs
-from orderlens.sources.tables import TableStore
+from orderlens.sources.tables import CatalogTableStore, TableStore
 from tests.conftest import data_dir, rows_of
 
 
@@ -22,6 +22,16 @@ def test_quarantine_writes_both_tables_from_one_split(spark, tmp_path):
     assert counts == want
 
 
+def test_quarantine_writes_to_catalog_tables(spark, tmp_path):
+    raw = RawInputs.in_folder(spark, data_dir("sf0.001")).orders()
+    spark.sql("CREATE DATABASE IF NOT EXISTS quarantine_test")
+    catalog, folder = CatalogTableStore(spark, "quarantine_test"), TableStore(spark, str(tmp_path / "w"))
+    assert rows_of(audits.write_quarantine(raw, catalog)) == rows_of(audits.write_quarantine(raw, folder))
+    for name in ("stg_orders_accepted", "orders_quarantine"):
+        assert catalog.read(name).columns == folder.read(name).columns
+        assert rows_of(catalog.read(name)) == rows_of(folder.read(name))
+
+
 def test_tier_history_extends_like_a_full_rebuild(spark):
     raw = RawInputs.in_folder(spark, data_dir("sf0.01"))
     customers, ledger = raw.customers(), raw.ledger()
