@@ -116,7 +116,8 @@ def estimated_cost(part: list[int], share: np.ndarray, total: int, threshold: in
 
 def search_plan(both: np.ndarray, total: int, distance: int) -> list[tuple[list[int], int]]:
     """The cheapest parts with their thresholds; they find every pair within ``distance`` bits."""
-    share = np.diag(both) / max(total, 1)
+    total = max(total, 1)  # without rows every plan would cost nothing, also one with thousands of lookups
+    share = np.diag(both) / total
     best_cost, best = float("inf"), []
     for count in range(1, distance + 2):
         parts = correlated_parts(both, total, count)

@@ -60,6 +60,10 @@ def test_search_thresholds_follow_the_generalised_pigeonhole():
         assert sum(t + 1 for _, t in plan) == 4
 
 
+def test_empty_table_gets_a_small_search():
+    assert [t for _, t in simhash.search_plan(np.zeros((64, 64)), 0, 3)] == [0, 0, 0, 0]
+
+
 def test_one_document_per_group_stays(docs, documents, odd_docs, no_docs):
     groups = expected_groups({r[0]: expected_fingerprint(r[1]) for r in documents}, 3)
     kept = simhash.keep_one_per_group(docs)
