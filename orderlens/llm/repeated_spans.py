@@ -132,7 +132,7 @@ def _runs(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 SPAN_SCHEMA = pa.schema([("hi", pa.int64()), ("lo", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int64()),
-                         ("start", pa.int32()), ("windows", pa.int32()), ("known", pa.bool_())])
+                         ("starts", pa.binary()), ("windows", pa.int32()), ("known", pa.bool_())])
 
 
 def candidate_windows(rows: DataFrame, bits: np.ndarray, size: int) -> DataFrame:
@@ -141,6 +141,9 @@ def candidate_windows(rows: DataFrame, bits: np.ndarray, size: int) -> DataFrame
     Within a batch only the least document of each window is passed on; in the
     others it is repeated for certain (``known``), and such windows are joined
     into runs.  A window found everywhere thus sends one row per batch.
+
+    ``starts`` has every place of the window in the text, as 32-bit integers:
+    an earlier document elsewhere may hold it too, and then all of them go.
     """
     sketch = rows.sparkSession.sparkContext.broadcast(bits)
 
@@ -162,35 +165,44 @@ def candidate_windows(rows: DataFrame, bits: np.ndarray, size: int) -> DataFrame
                 hi, lo, text, start = hi[order], lo[order], text[order], start[order]
                 new = _changes(hi, lo)
                 least = ids[text[new]][np.cumsum(new) - 1]
+                own = np.flatnonzero(ids[text] == least)
+                # One row per window and text, however often the text repeats it.
+                begin = np.flatnonzero(_changes(hi[own], lo[own], text[own]))
                 known = np.flatnonzero(ids[text] > least)
                 known = known[np.lexsort((start[known], text[known]))]
                 first, length = _runs(text[known], start[known])
-                sent = np.concatenate([np.flatnonzero(new), known[first]])
+                placed = np.concatenate([own, known[first]])
+                edges = np.concatenate([begin, len(own) + np.arange(len(first) + 1)])
+                starts = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+                    None, pa.py_buffer((4 * edges).astype(np.int32)),
+                    pa.py_buffer((start[placed] - w.first[text[placed]]).astype("<i4"))])
+                sent = placed[edges[:-1]]
                 tags = np.asarray(piece.column("tag"), np.int64)
                 # Known runs get keys of their own, spread like any other.
-                own = np.arange(len(sent)) >= new.sum()
+                sure = np.arange(len(sent)) >= len(begin)
                 place = (text[sent].astype(np.uint64) << np.uint64(32)) + start[sent].astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.where(own, mixed(place + ids[text[sent]].astype(np.uint64)), hi[sent]).view(np.int64)),
-                    pa.array(np.where(own, mixed(place), lo[sent]).view(np.int64)),
-                    pa.array(ids[text[sent]]), pa.array(tags[text[sent]]),
-                    pa.array((start[sent] - w.first[text[sent]]).astype(np.int32)),
-                    pa.array(np.concatenate([np.ones(int(new.sum())), length]).astype(np.int32)), pa.array(own),
+                    pa.array(np.where(sure, mixed(place + ids[text[sent]].astype(np.uint64)), hi[sent]).view(np.int64)),
+                    pa.array(np.where(sure, mixed(place), lo[sent]).view(np.int64)),
+                    pa.array(ids[text[sent]]), pa.array(tags[text[sent]]), starts,
+                    pa.array(np.concatenate([np.ones(len(begin)), length]).astype(np.int32)), pa.array(sure),
                 ], schema=SPAN_SCHEMA)
 
-    return rows.mapInArrow(find, "hi long, lo long, doc_id long, tag long, start int, windows int, known boolean")
+    return rows.mapInArrow(find, "hi long, lo long, doc_id long, tag long, starts binary, windows int, known boolean")
 
 
-def _kept_words(words: list[bytes], spans: list[tuple[int, int]], size: int) -> list[bytes]:
-    edges = np.zeros(len(words) + 1, np.int64)
-    for start, windows in spans:
-        edges[start] += 1
-        edges[min(start + windows + size - 1, len(words))] -= 1
+def _kept_words(words: list[bytes], spans: list[dict], size: int) -> list[bytes]:
+    if not spans:
+        return words
+    starts = np.frombuffer(b"".join(s["starts"] for s in spans), "<i4").astype(np.int64)
+    windows = np.repeat([s["windows"] for s in spans], [len(s["starts"]) // 4 for s in spans])
+    ends = np.minimum(starts + windows + size - 1, len(words))
+    edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
     return [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
 
 
 def with_repeated_spans(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """Add ``_spans`` to every row: runs of repeated windows as (first word, number of windows)."""
+    """Add ``_spans`` to every row: runs of repeated windows as (first words, number of windows)."""
     tag = F.xxhash64(text_or_empty(F.col(text_col)))
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(F.col(text_col)).alias("text"), tag.alias("tag"))
@@ -198,7 +210,7 @@ def with_repeated_spans(docs: DataFrame, size: int, id_col: str, text_col: str)
     repeated = found.withColumn("least", F.min("doc_id").over(Window.partitionBy("hi", "lo"))) \
         .where(F.col("known") | (F.col("doc_id") > F.col("least")))
     spans = repeated.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")) \
-        .agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
+        .agg(F.collect_list(F.struct("starts", "windows")).alias("_spans"))
     # The tag tells rows apart that share an id.
     return docs.join(spans, (docs[id_col].cast("long") == spans["_id"]) & (tag == spans["_tag"]), "left").drop("_id", "_tag")
 
@@ -218,7 +230,7 @@ def repeated_word_counts(docs: DataFrame, size: int = 50, id_col: str = "doc_id"
             out = []
             for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "_spans"))):
                 words = text.as_py().encode().split()
-                kept = _kept_words(words, [(s["start"], s["windows"]) for s in spans.as_py() or ()], size)
+                kept = _kept_words(words, spans.as_py() or [], size)
                 out.append((doc_id.as_py(), len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*out), schema)], schema=schema)
@@ -239,7 +251,7 @@ def remove_repeated_spans(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         if not spans:
             return text
         pieces = re.findall(rb"[^ \t-\r]+[ \t-\r]*", text.encode())
-        return b"".join(_kept_words(pieces, [(s["start"], s["windows"]) for s in spans], size)).decode()
+        return b"".join(_kept_words(pieces, spans, size)).decode()
 
     marked = with_repeated_spans(docs, size, id_col, text_col)
     # Not to be computed again in the filter below.

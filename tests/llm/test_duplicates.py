@@ -114,6 +114,19 @@ def test_cut_texts_keep_the_other_words(docs, documents, odd_docs, no_docs):
     assert repeated_spans.repeated_word_counts(no_docs).count() == 0
 
 
+def test_passages_repeated_inside_a_later_document_are_all_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, f"a b {passage} c"), (2, f"{passage} d e {passage} f {passage}"), (3, "la " * 40), (4, "la " * 30 + "x"),
+            # Two texts under one id.
+            (5, f"{passage} g"), (5, f"h {passage}")]
+    words, kept = expected_kept(rows[:4], 10)
+    want = [(i, len(w), len(w) - len(kept[i])) for i, w in words.items()] + [(5, 13, 12)] * 2
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    for docs in (apart, apart.where("doc_id = 1").union(apart.where("doc_id > 1").coalesce(1)), apart.coalesce(1)):
+        got = repeated_spans.repeated_word_counts(docs, 10).collect()
+        assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == want
+
+
 def expected_sketch(text):
     words = (text or "").encode().split()
     shingles = {b" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
