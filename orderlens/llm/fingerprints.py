@@ -5,6 +5,12 @@ of all hash values.  The same shingle is kept or dropped in every document, so
 fingerprints of parts merge into the fingerprint of the whole, and the share of
 a short text found in a very long one can be read off the two fingerprints.
 The least hash is always kept, which gives short texts a fingerprint too.
+
+Half of all hash values are kept.  A text of ``n`` distinct shingles has none
+of them with chance ``2 ** -n``: 1 in 32 with five, 1 in 1,000 with ten.  Only
+its least hash is left then, which a longer text that holds all of it will
+mostly lack, so ``containment`` says 0.  Shares of texts with few shingles are
+rough in any case, as few hashes are compared.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from orderlens.llm.words import text_or_empty, words_of
 
 SHINGLE_WORDS = 5
 # One in this many shingle hashes is kept.
-KEPT_ONE_IN = 8
+KEPT_ONE_IN = 2
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str, shingle_words: int = SHINGLE_WORDS,

@@ -131,7 +131,7 @@ def expected_sketch(text):
     words = (text or "").encode().split()
     shingles = {b" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     hashes = {h - (1 << 64) if h >> 63 else h for h in (xxhash.xxh64_intdigest(s, 42) for s in shingles)}
-    low = {h for h in hashes if h < -(1 << 63) + (1 << 61)}
+    low = {h for h in hashes if h < 0}
     return low or set(sorted(hashes)[:1])
 
 
@@ -154,13 +154,24 @@ def test_fingerprints_of_edited_texts(docs, documents):
         assert abs(r.near_next - expected_likeness(own, expected_sketch(other))) < 1e-9
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    rng = random.Random(7)
+    rows = []
+    for _ in range(200):
+        words = [f"w{rng.randrange(5000)}" for _ in range(120)]
+        rows.append((" ".join(words[50:66]), " ".join(words)))
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "fa"), "b", "fb")
+    assert df.where(fingerprints.containment(df.fa, df.fb) < 1).count() == 0
+
+
 def test_fingerprints_merge_and_take_odd_rows(spark, odd_docs, no_docs):
     texts = [("a b c d e f g h i j k l m n o p q r s t", "k v k v k v w x y z a b c d e f g h i j"), ("u v w x y z", "one")]
     df = spark.createDataFrame(texts, "a string, b string")
     df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "fa"), "b", "fb")
     for row in df.withColumn("m", fingerprints.merged_fingerprint(df.fa, df.fb)).collect():
         union = expected_sketch(row.a) | expected_sketch(row.b)
-        low = {h for h in union if h < -(1 << 63) + (1 << 61)}
+        low = {h for h in union if h < 0}
         assert set(row.m) == (low or {min(union)})
     by_id = defaultdict(int)
     for r in fingerprints.compare_with_edits(odd_docs).collect():
