@@ -10,7 +10,9 @@ sequences to the next, whichever task packs them.
 
 Documents are read as one stream of tokens per source and cut freely, so
 quanta are full and sequences too.  What is left of each queue at the end of an
-input partition is less than a quantum; these ends fill the last sequences.
+input partition is less than a quantum; a source's ends are joined to further
+quanta, due after its others.  At most one short quantum per source remains;
+these fill the last sequences.
 """
 
 from __future__ import annotations
@@ -104,35 +106,53 @@ def _pieces(pieces: list[tuple]) -> list[dict]:
     return [dict(zip(names, p)) for p in pieces]
 
 
-def _scheduled(full: DataFrame, weights: DataFrame | None) -> DataFrame:
-    """Full quanta with the moment each is due (``due``)."""
+def _scheduled(quanta: DataFrame, quantum: int, weights: DataFrame | None) -> DataFrame:
+    """Quanta with the moment each is due (``due``), their ``turn`` counted over all partitions.
+
+    Ends follow the full quanta of their source as one stream.  An end that
+    reaches into the next quantum gives two rows; ``begin`` and ``stop`` tell
+    which of its tokens a row stands for.  ``short`` marks a source's last
+    quantum if it is not full.
+    """
     # Earlier partitions of a source come first in its stream; one row per source and partition.
     stream = Window.partitionBy("source")
     earlier = stream.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begun = full.groupBy("source", "part").agg(F.count(F.lit(1)).alias("quanta")).select(
-        F.col("source").alias("_source"), F.col("part").alias("_part"), F.sum("quanta").over(stream).alias("share"),
-        F.coalesce(F.sum("quanta").over(earlier), F.lit(0)).alias("begun"))
+    is_end = F.col("ids").isNotNull()
+    begun = quanta.groupBy("source", "part").agg(
+        F.count_if(~is_end).alias("quanta"), F.sum(F.when(is_end, F.col("n_tokens")).otherwise(0)).alias("rest"),
+    ).select(
+        F.col("source").alias("_source"), F.col("part").alias("_part"),
+        F.coalesce(F.sum("quanta").over(earlier), F.lit(0)).alias("begun"), F.sum("quanta").over(stream).alias("full"),
+        F.coalesce(F.sum("rest").over(earlier), F.lit(0)).alias("rest_before"), F.sum("rest").over(stream).alias("rest"),
+    ).withColumn("share", F.col("full") + F.col("rest") / quantum)
     if weights is not None:
         given = weights.select(F.col("source").alias("_given"), "weight")
         begun = begun.join(given, begun["_source"].eqNullSafe(given["_given"]), "left") \
             .withColumn("share", F.coalesce("weight", F.lit(1e-9))).drop("_given", "weight")
     begun = stored_table(begun, "queue-starts")
-    joined = full.join(begun, full.source.eqNullSafe(begun["_source"]) & (full.part == begun["_part"]))
-    return joined.withColumn("due", (F.col("begun") + F.col("turn") + 0.5) / F.col("share")) \
-        .drop("_source", "_part", "begun", "share")
+    joined = quanta.join(begun, quanta.source.eqNullSafe(begun["_source"]) & (quanta.part == begun["_part"]))
+    room = F.when(is_end, quantum - F.col("rest_before") % quantum).otherwise(F.lit(quantum)).cast("long")
+    ranges = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.least("n_tokens", room).alias("stop")),
+                     F.struct(room.alias("begin"), F.col("n_tokens").alias("stop")))
+    after_full = F.floor((F.col("rest_before") + F.col("r.begin")) / quantum)
+    return joined.withColumn("r", F.explode(F.filter(ranges, lambda r: r["begin"] < r["stop"]))).select(
+        "part", "source", "pieces", "ids", "r.begin", "r.stop", "share", (F.col("r.stop") - F.col("r.begin")).alias("n_tokens"),
+        F.when(is_end, F.col("full") + after_full).otherwise(F.col("begun") + F.col("turn")).alias("turn"),
+        (is_end & (after_full == F.floor(F.col("rest") / quantum))).alias("short"),
+    ).withColumn("due", (F.col("turn") + 0.5) / F.col("share")).drop("share")
 
 
 def _cut_ends(placed: DataFrame, length: int) -> DataFrame:
-    """Pieces of the short quanta, cut again where a sequence ends."""
+    """Pieces of the ends, cut again where a quantum or a sequence ends."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 for p in row["pieces"]:
-                    done = 0
-                    while done < p["length"]:
-                        at = row["position"] + p["at"] + done
-                        n = min(p["length"] - done, length - at % length)
+                    done, last = max(row["begin"] - p["at"], 0), min(p["length"], row["stop"] - p["at"])
+                    while done < last:
+                        at = row["position"] + p["at"] + done - row["begin"]
+                        n = min(last - done, length - at % length)
                         first = p["at"] + done
                         out.append((p["doc_id"], p["start"] + done, n, zlib.crc32(row["ids"][4 * first:4 * (first + n)]),
                                     p["doc_tokens"], at // length, at % length))
@@ -141,7 +161,7 @@ def _cut_ends(placed: DataFrame, length: int) -> DataFrame:
                 [pa.array(list(c), pa.int64()) for c in (zip(*out) if out else [[]] * 7)],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    return placed.select("pieces", "ids", "position").mapInArrow(
+    return placed.select("pieces", "ids", "begin", "stop", "position").mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -166,15 +186,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     if length % quantum:
         raise ValueError("the sequence length must be a multiple of the quantum")
     quanta = materialize(source_quanta(docs, tokenizer_path, end_id, quantum, id_col, text_col, source_col))
-    full = quanta.where(F.col("ids").isNull()).drop("ids")
-    due = _scheduled(full, weights).withColumn("one", F.lit(1).cast("long"))
-    order = [F.col("due"), F.col("source").asc_nulls_last(), F.col("part"), F.col("turn")]
-    ranked = running_totals(due, order, {"rank": "one"})
-    at = F.col("rank") * quantum + F.col("p.at")
-    whole = ranked.select("rank", F.explode("pieces").alias("p")).select(
+    order = [F.col("short"), F.col("due"), F.col("source").asc_nulls_last(), F.col("turn"), F.col("part")]
+    placed = running_totals(_scheduled(quanta, quantum, weights), order, {"position": "n_tokens"})
+    at = F.col("position") + F.col("p.at")
+    whole = placed.where(F.col("ids").isNull()).select("position", F.explode("pieces").alias("p")).select(
         "p.doc_id", "p.start", "p.length", "p.ids_crc32", "p.doc_tokens",
         F.floor(at / length).alias("sequence_id"), (at % length).alias("offset"))
-    ends = quanta.where(F.col("ids").isNotNull())
-    placed = running_totals(ends, [F.col("part"), F.col("source").asc_nulls_last()], {"before": "n_tokens"}) \
-        .withColumn("position", F.col("before") + F.lit(full.count() * quantum))
-    return whole.unionByName(_cut_ends(placed, length))
+    return whole.unionByName(_cut_ends(placed.where(F.col("ids").isNotNull()), length))

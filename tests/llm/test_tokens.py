@@ -117,6 +117,18 @@ def test_packed_sequences_hold_the_target_mixture(spark):
     assert abs(first["c"] - 2000) <= 200
 
 
+def test_ends_of_many_partitions_hold_the_target_mixture(spark):
+    # No partition has a full quantum, and each has one source only.
+    rows = [(i, "word " * 29, "a" if i < 20 else "b") for i in range(40)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 40), "doc_id long, text string, source string")
+    packed = packing.pack(df, PATH, END, length=400, quantum=50).collect()
+    check_packing(packed, {r[0]: r[1] for r in rows}, 400)
+    of_a = defaultdict(int)
+    for r in packed:
+        of_a[r.sequence_id] += r.length * (r.doc_id < 20)
+    assert len(of_a) > 2 and all(abs(of_a[s] - 200) <= 50 for s in range(len(of_a) - 1))
+
+
 def test_packing_with_odd_and_no_rows(odd_docs, no_docs):
     rows = packing.pack(odd_docs, PATH, END, length=512, quantum=64)
     total = rows.groupBy().sum("length").first()[0]
