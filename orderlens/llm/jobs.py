@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import chat, fingerprints, mixing, packing, piece_counts, quality, repeated_spans, sharding, simhash, token_store
+from orderlens.llm import alignment, chat, fingerprints, mixing, packing, piece_counts, quality, repeated_spans, sharding, simhash, token_store
 from orderlens.sources.tables import scratch_location
 
 # Ends every document in stored and packed token ids.
@@ -82,3 +82,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards of near-equal bytes."""
     return sharding.shard_by_bytes(_documents(spark, folder), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer line up in every document."""
+    aligned = alignment.align_tokens(
+        _documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
