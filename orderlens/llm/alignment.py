@@ -16,20 +16,23 @@ from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import stored_table
+from orderlens.llm.tokens import CACHED_WORDS
 from orderlens.llm.words import text_slices
 
 # Text whose links are numbered together: id pairs travel once per slice, not once per document.
 SLICE_BYTES = 8 << 20
 # Byte-level vocabularies of this kind split texts by this pattern before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Texts with other characters, or with runs that merge in quadratic time, go to the slower encoder.
-UNUSUAL = re.compile(r"[^\x00-ɏ‐-‧‰-⁞]|(?<!\S)\S{2000}|(?<!\s)\s{2000}")
+# Characters beyond Latin letters and common punctuation.
+WIDE = re.compile(r"[^\x00-ɏ‐-‧‰-⁞]")
+RUN = 1000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -39,6 +42,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def is_unusual(text: str) -> bool:
+    """Whether a text may hold characters that regex libraries class differently, or very long runs.
+
+    Long runs without a space, or of white space alone, take the fast encoder
+    quadratic time.  Every run of twice ``RUN`` characters fills one block of ``RUN``.
+    """
+    return not text.isascii() and WIDE.search(text) is not None or any(
+        text.find(" ", k, k + RUN) < 0 or text[k:k + RUN].isspace() for k in range(0, len(text) - RUN + 1, RUN))
+
+
 class ByteTokens:
     """Ids of a byte-level BPE file (``tokenizers`` JSON); special tokens inside texts are plain text.
 
@@ -64,7 +77,7 @@ class ByteTokens:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [
-            np.asarray(self.whole.encode(t, add_special_tokens=False).ids, np.int64) if UNUSUAL.search(t)
+            np.asarray(self.whole.encode(t, add_special_tokens=False).ids, np.int64) if is_unusual(t)
             else np.asarray(self.fast.encode_ordinary(t), np.int64)
             for t in texts
         ]
@@ -82,9 +95,23 @@ class PieceTokens:
         for i in pieces:
             piece = self.model.id_to_piece(i)
             self.bytes[i] = bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
+        # If no piece goes on past the end of a word, each word's pieces depend on that word alone.
+        self._by_word = not any(re.search("[^▁]▁", self.model.id_to_piece(i)) for i in pieces)
+        self._known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.asarray(ids, np.int32).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.asarray(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
+        single = [self._by_word and "  " not in t and t[:1] != " " and t[-1:] != " " for t in texts]
+        words = [t.split(" ") if s else [] for t, s in zip(texts, single)]
+        if len(self._known) > CACHED_WORDS:
+            self._known = {}
+        new = list(set().union(*words) - self._known.keys())
+        self._known.update(zip(new, self._ids(new)))
+        whole = iter(self._ids([t for t, s in zip(texts, single) if not s]))
+        ids = (b"".join(map(self._known.__getitem__, w)) if s else next(whole) for w, s in zip(words, single))
+        return [np.frombuffer(x, np.int32).astype(np.int64) for x in ids]
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +173,8 @@ class _Slice:
         self.number, self.rows, self.links, self.size = number, [], [], 0
 
     def finish(self, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        pairs, place, counts = np.unique(np.concatenate(self.links), return_inverse=True, return_counts=True)
+        place, pairs = pd.factorize(np.concatenate(self.links))
+        counts = np.bincount(place, minlength=len(pairs))
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order), dtype=np.int32)
@@ -187,8 +215,13 @@ def _aligned(texts: list[str | None], byte_tokens: ByteTokens, piece_tokens: Pie
     cuts = shared_ends(a_ends, b_ends, np.concatenate([[-1], a_last[:-1]]), a_last)
     b_cuts = np.searchsorted(b_ends, a_ends[cuts])
     # Within a group, the end of either token starts the next link.
-    ends = np.sort(np.concatenate([a_ends, np.delete(b_ends, b_cuts)]), kind="stable")
-    links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+    own = np.searchsorted(a_ends, np.delete(b_ends, b_cuts))
+    ends_a, ends_b = np.ones(len(a_ends) + len(own), np.int64), np.zeros(len(a_ends) + len(own), np.int64)
+    own += np.arange(len(own))
+    ends_a[own], ends_b[own] = 0, 1
+    a_link = np.flatnonzero(ends_a)
+    ends_b[a_link[cuts]] = 1
+    links = a[np.cumsum(ends_a) - ends_a] << 32 | b[np.cumsum(ends_b) - ends_b]
 
     # Groups are written "a,a|b;": each token with the mark behind it, A's tokens before B's.
     closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
@@ -198,7 +231,7 @@ def _aligned(texts: list[str | None], byte_tokens: ByteTokens, piece_tokens: Pie
     written[np.arange(len(a)) + np.concatenate([[0], b_cuts + 1])[a_group]] = _marked(len(byte_tokens.bytes), "|")[closes_a, a]
     written[np.arange(len(b)) + (cuts + 1)[b_group]] = _marked(len(piece_tokens.bytes), ";")[closes_b, b]
 
-    link_last = np.searchsorted(ends, a_ends[a_last])
+    link_last = a_link[a_last]
     group_last = np.searchsorted(cuts, a_last)
     previous = (-1, -1, -1, -1)
     for p, *last in zip(same, a_last.tolist(), b_last.tolist(), group_last.tolist(), link_last.tolist()):

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from orderlens.llm.alignment import UNUSUAL, ByteTokens, align_tokens, byte_alphabet
+from orderlens.llm.alignment import ByteTokens, align_tokens, byte_alphabet, is_unusual
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -90,7 +90,7 @@ def test_clashing_columns_and_empty_tables(spark, no_docs):
 def test_fast_encoder_gives_the_files_own_ids(around):
     tokens = ByteTokens(BYTE_FILE)
     texts = [around.format(chr(c)) for c in range(0x2060)]
-    usual = [t for t in texts if not UNUSUAL.search(t)]
+    usual = [t for t in texts if not is_unusual(t)]
     assert len(usual) > 600
     own = [e.ids for e in tokens.whole.encode_batch(usual, add_special_tokens=False)]
     assert [x.tolist() for x in tokens.encode(usual)] == own
