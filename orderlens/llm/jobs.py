@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import alignment, chat, fingerprints, mixing, packing, piece_counts, quality, repeated_spans, sharding, simhash, token_store
+from orderlens.llm import alignment, chat, fingerprints, mixing, packing, piece_counts, private_data, quality, repeated_spans, sharding, simhash, token_store
 from orderlens.sources.tables import scratch_location
 
 # Ends every document in stored and packed token ids.
@@ -89,3 +89,17 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     aligned = alignment.align_tokens(
         _documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the usual forms, and all spans found."""
+    spans = private_data.private_spans(_documents(spark, folder))
+
+    def written(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    usual = F.filter("spans", lambda s: s["usual"])
+    counts = [
+        F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS
+    ]
+    return spans.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
