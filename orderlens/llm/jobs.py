@@ -98,8 +98,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     usual = F.filter("spans", lambda s: s["usual"])
-    counts = [
-        F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS
-    ]
-    return spans.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return spans.select("doc_id", *map(number, private_data.KINDS), F.sha2(written(usual), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
