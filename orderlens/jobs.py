@@ -9,6 +9,8 @@ directory and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from orderlens.plans import (
     enrichment,
     history,
     identity,
+    incremental,
     models,
     refresh,
     staging,
@@ -175,6 +178,15 @@ def rows_written_report(spark: SparkSession, source_dir: str, drop_invalid_amoun
     return refresh.rows_written_frame(spark, result)
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str, days: int = 180) -> DataFrame:
+    """Bring the four tables up to date in two runs, the second for the files of the last ``days``; return the stored summary."""
+    raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "incremental"))
+    last = raw.ledger().agg(F.max("arrived_at")).first()[0]
+    if last is not None:
+        incremental.IncrementalRefresh(raw, store, until=last - dt.timedelta(days=days)).run(raise_on_failure=False)
+    return incremental.IncrementalRefresh(raw, store).run(raise_on_failure=False).summary
+
+
 # -- audits ----------------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

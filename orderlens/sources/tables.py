@@ -68,6 +68,20 @@ class WriteResult:
     rows_written: int
 
 
+def _write_partitions(df: DataFrame, location: str, fmt: str, column: str, values: list[str]) -> None:
+    """Replace the folders of ``values`` under ``location``; those without rows are left empty."""
+    # Adaptive execution splits partitions that are too large for one task.
+    writer = df.hint("rebalance", column).write.format(fmt).mode("overwrite").partitionBy(column)
+    if fmt == "delta":
+        listed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        writer.option("replaceWhere", f"{column} IN ({listed})").save(location)
+        return
+    writer.option("partitionOverwriteMode", "dynamic").save(location)
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for value in sorted(set(values) - filled):
+        df.drop(column).limit(0).write.format(fmt).mode("overwrite").save(f"{location}/{column}={value}")
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Named tables under ``root`` in ``fmt`` (Parquet unless Delta is on the classpath)."""
@@ -100,6 +114,15 @@ class TableStore:
         stored = self.spark.read.format(self.fmt).schema(df.schema).load(self.location(name))
         return WriteResult(stored.select(*df.columns), stored.count())
 
+    def replace_partitions(self, df: DataFrame, name: str, column: str, values: list[str]) -> DataFrame:
+        """Replace the rows whose text ``column`` is one of ``values`` by the stored rows ``df``; create the table if needed.
+
+        ``df`` must not read this table.  A stop may leave some partitions
+        missing; running it again with the same rows mends that.
+        """
+        _write_partitions(df, self.location(name), self.fmt, column, values)
+        return self.spark.read.format(self.fmt).schema(df.schema).load(self.location(name)).select(*df.columns)
+
     def append(self, df: DataFrame, name: str) -> WriteResult:
         return self._write(df, name, "append")
 
@@ -166,6 +189,18 @@ class CatalogTableStore:
         stored = self.read(name).select(*df.columns)
         return WriteResult(stored, stored.count())
 
+    def replace_partitions(self, df: DataFrame, name: str, column: str, values: list[str]) -> DataFrame:
+        """Like ``TableStore.replace_partitions``, in the table's own folder."""
+        table = self.qualified(name)
+        if not self.exists(name):
+            df.limit(0).write.format(self.fmt).partitionBy(column).saveAsTable(table)
+        details = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
+        _write_partitions(df, details.first()["data_type"], self.fmt, column, values)
+        if self.fmt != "delta":
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+        return self.read(name).select(*df.columns)
+
     def append(self, df: DataFrame, name: str) -> WriteResult:
         before = self.read(name).count() if self.exists(name) else 0
         df.write.format(self.fmt).mode("append").saveAsTable(self.qualified(name))
