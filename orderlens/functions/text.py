@@ -19,3 +19,8 @@ def normalize_status(col: Column) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """First and last name joined by one space, skipping NULL parts; both NULL gives ''."""
     return F.concat_ws(" ", first, last)
+
+
+def strip_white_space(col: Column) -> Column:
+    """Remove surrounding white space of any kind, tabs and no-break spaces included."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

@@ -21,16 +21,20 @@ from orderlens.plans import (
     audits,
     checks,
     enrichment,
+    erasure,
     history,
     identity,
     incremental,
     models,
     refresh,
+    repair,
+    restatement,
     staging,
     summary,
+    tier_effects,
 )
 from orderlens.sources.raw import RawInputs
-from orderlens.sources.tables import TableStore, scratch_location
+from orderlens.sources.tables import TableStore, materialize, scratch_location
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawInputs:
@@ -155,8 +159,10 @@ def check_order_date_parsed(spark: SparkSession, source_dir: str, drop_invalid_a
 
 def violation_samples(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
     """Up to five violating rows of each failing check, as JSON text."""
-    return checks.suite_samples(spark, _staged(spark, source_dir, drop_invalid_amounts),
-                                _summary(spark, source_dir, drop_invalid_amounts))
+    # Nine samples read these two tables, so both are stored first.
+    stg = materialize(_staged(spark, source_dir, drop_invalid_amounts))
+    enriched = enrichment.enrich_orders(stg, _customers(spark, source_dir))
+    return checks.suite_samples(spark, stg, materialize(summary.customer_summary(enriched)))
 
 
 # -- full refresh ----------------------------------------------------------
@@ -187,6 +193,19 @@ def incremental_refresh(spark: SparkSession, source_dir: str, days: int = 180) -
     return incremental.IncrementalRefresh(raw, store).run(raise_on_failure=False).summary
 
 
+def erase_customers(spark: SparkSession, source_dir: str,
+                    customer_ids: tuple[str, ...] = ("C0000000001", "C0000000007")) -> DataFrame:
+    """Erase customers from the raw lines and the tables of a full refresh; return what was removed per table."""
+    raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "erasure"))
+    refresh.full_refresh(raw, store, raise_on_failure=False)
+    return erasure.erase_customers(raw, store, customer_ids)
+
+
+def repair_quarantined_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read quarantined order lines again, stage those that can be recovered, and return all of them."""
+    return repair.repair_quarantine(_raw(spark, source_dir).orders(), TableStore(spark, scratch_location(spark, "repair")))
+
+
 # -- audits ----------------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,8 +284,9 @@ def file_ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
     """Rows, completed rows and revenue at each layer."""
     raw = _raw(spark, source_dir)
-    stg = staging.stage_orders(raw.orders(), drop_invalid_amounts)
-    enriched = enrichment.enrich_orders(stg, staging.stage_customers(raw.customers()))
+    # Each layer is stored for the ones after it.
+    stg = materialize(staging.stage_orders(raw.orders(), drop_invalid_amounts).drop("loaded_at"))
+    enriched = materialize(enrichment.enrich_orders(stg, staging.stage_customers(raw.customers())))
     return audits.layer_reconciliation(raw.orders(), stg, enriched, summary.customer_summary(enriched))
 
 
@@ -461,3 +481,15 @@ def refund_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from an order's first completed version to its first later refund or cancellation."""
     raw = _raw(spark, source_dir)
     return audits.refund_lag(raw.orders(), raw.ledger())
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed revenue per month as first reported and as known now."""
+    raw = _raw(spark, source_dir)
+    return restatement.revenue_restatement(raw.orders(), raw.ledger())
+
+
+def tier_change_effect(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Completed orders and revenue before and after customers change tier."""
+    raw = _raw(spark, source_dir)
+    return tier_effects.tier_change_effect(raw.orders(), raw.customers(), raw.ledger(), days)

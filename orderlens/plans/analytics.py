@@ -10,7 +10,8 @@ number of days, never by a customer's share of all orders.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+import math
+from decimal import Decimal, localcontext
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -257,30 +258,25 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> Data
 def revenue_concentration(summary: DataFrame, fractions=(0.01, 0.1, 0.5)) -> DataFrame:
     """Share of all revenue from the top 1%, 10% and 50% of customers by revenue.
 
-    One pass over the cumulative revenue table: a value wholly inside the top
-    m counts in full, the value straddling m in part, so ties do not matter.
+    Customers above the value at each cut count in full; of those that share
+    it, as many as are still missing, so ties do not matter.  Three values and
+    their sums reach the driver, where one product per cut stays exact.
     """
     with_revenue = materialize(summary.where(F.col("total_revenue").isNotNull()))
+    n, total = with_revenue.agg(F.count(F.lit(1)), exact_sum(F.col("total_revenue"))).first()
+    sizes = [math.ceil(Decimal(str(f)) * n) for f in fractions]
+    at_cut = F.array(*map(F.lit, sizes or [0]))
     cum = cumulative_by_value(with_revenue, [], "total_revenue", descending=True)
-    n = with_revenue.agg(F.count(F.lit(1))).scalar()
-    total = with_revenue.agg(exact_sum(F.col("total_revenue"))).scalar()
-    value = exact(F.col("total_revenue"))
-    tops = [F.ceil(F.lit(Decimal(str(f))) * n).cast("long") for f in fractions]
-    sums = cum.agg(*[
-        F.sum(value * F.greatest(F.least(F.col("through"), m) - F.col("before"), F.lit(0))).alias(f"_s{i}")
-        for i, m in enumerate(tops)
-    ])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(float(f)).alias("top_fraction"), m.alias("customers"),
-                 F.coalesce(F.col(f"_s{i}"), F.lit(0).cast("decimal(38,6)")).alias("_rev"))
-        for i, (f, m) in enumerate(zip(fractions, tops))
-    ]))
-    out = sums.select(rows.alias("r")).select("r.*")
-    revenue = to_double(F.col("_rev"))
-    return out.select(
-        "top_fraction", "customers", revenue.alias("revenue"),
-        F.when(total != 0, revenue / to_double(total)).alias("share"),
-    )
+    cuts = cum.where(F.exists(at_cut, lambda m: (F.col("before") < m) & (F.col("through") >= m))) \
+        .select("total_revenue", "before", "through").distinct().collect()
+    above = with_revenue.agg(F.lit(0), *[exact_sum(F.when(F.col("total_revenue") > c.total_revenue, F.col("total_revenue"))) for c in cuts]).first()[1:]
+    rows = []
+    with localcontext(prec=80):
+        for fraction, size in zip(fractions, sizes):
+            revenue = next(((over or 0) + Decimal(repr(c.total_revenue)) * (size - c.before)
+                            for c, over in zip(cuts, above) if c.before < size <= c.through), Decimal(0))
+            rows.append((float(fraction), size, float(revenue), float(revenue) / float(total) if total else None))
+    return summary.sparkSession.createDataFrame(rows, "top_fraction DOUBLE, customers BIGINT, revenue DOUBLE, share DOUBLE")
 
 
 def rolling_7day_revenue(enriched: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ records, late files and per-file defect counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact_sum, full_name, parse_iso_date, parse_plain_amount, to_double
@@ -53,11 +53,8 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine_orders(raw_orders: DataFrame) -> DataFrame:
-    """Every raw line staged without dropping, with ``accepted`` and its sorted ``reasons``."""
-    raw = raw_orders.select(*raw_orders.columns, F.col("order_date").alias("_raw_date"),
-                            F.col("amount_usd").alias("_raw_amount"))
-    typed = typed_orders(raw, extra=("_raw_date", "_raw_amount"))
+def quarantine_reasons() -> Column:
+    """Reason codes of a typed order line that still has its texts as ``_raw_date`` and ``_raw_amount``."""
     status_ok = F.col("status").isin(*ALLOWED_STATUSES)
     checks = {
         "missing_order_id": F.col("order_id").isNull(),
@@ -70,8 +67,14 @@ def quarantine_orders(raw_orders: DataFrame) -> DataFrame:
         "missing_status": F.col("status").isNull(),
         "unknown_status": F.col("status").isNotNull() & ~status_ok,
     }
-    reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]))
-    out = typed.withColumn("reasons", reasons)
+    return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]))
+
+
+def quarantine_orders(raw_orders: DataFrame) -> DataFrame:
+    """Every raw line staged without dropping, with ``accepted`` and its sorted ``reasons``."""
+    raw = raw_orders.select(*raw_orders.columns, F.col("order_date").alias("_raw_date"),
+                            F.col("amount_usd").alias("_raw_amount"))
+    out = typed_orders(raw, extra=("_raw_date", "_raw_amount")).withColumn("reasons", quarantine_reasons())
     cols = [c for c in STAGED_NO_STAMP if c in out.columns]
     return out.select(*cols, (F.size("reasons") == 0).alias("accepted"), "reasons")
 
@@ -283,7 +286,7 @@ def layer_reconciliation(raw_orders: DataFrame, stg_orders: DataFrame, enriched:
         return df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(completed, F.lit(1))).alias("completed_rows"),
-            to_double(F.sum(F.when(completed, F.col("order_amount").cast("decimal(18,6)")))).alias("revenue"),
+            to_double(exact_sum(F.when(completed, F.col("order_amount")))).alias("revenue"),
         ).select(F.lit(name).alias("layer"), "*")
 
     raw = raw_orders.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -485,7 +488,7 @@ def layer_reconciliation_sql(staged_sql: str, enriched_sql: str, summary_sql: st
     def lines(name, sql):
         return (f"SELECT '{name}' AS layer, count(*) AS rows, "
                 f"count(*) FILTER (WHERE status = 'completed') AS completed_rows, "
-                f"CAST(sum(CAST(order_amount AS DECIMAL(18, 6))) FILTER (WHERE status = 'completed') AS DOUBLE)"
+                f"CAST(sum(CAST(order_amount AS DECIMAL(38, 10))) FILTER (WHERE status = 'completed') AS DOUBLE)"
                 f" AS revenue FROM ({sql}) AS t")
 
     return f"""
@@ -494,7 +497,7 @@ SELECT 'raw_orders' AS layer, count(*) AS rows, CAST(NULL AS BIGINT) AS complete
 UNION ALL {lines('stg_orders', staged_sql)}
 UNION ALL {lines('int_orders_enriched', enriched_sql)}
 UNION ALL SELECT 'customer_orders', count(*), CAST(sum(completed_orders) AS BIGINT),
-       CAST(sum(CAST(total_revenue AS DECIMAL(28, 6))) AS DOUBLE) FROM ({summary_sql}) AS c
+       CAST(sum(CAST(total_revenue AS DECIMAL(38, 10))) AS DOUBLE) FROM ({summary_sql}) AS c
 """
 
 

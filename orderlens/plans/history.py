@@ -20,8 +20,8 @@ def customer_tier_history(raw_customers: DataFrame, ledger: DataFrame) -> DataFr
     return tier_runs(with_arrival(raw_customers.select("customer_id", "tier", "file_id"), ledger))
 
 
-def tier_runs(lines: DataFrame) -> DataFrame:
-    """Runs of equal tiers per customer from ``customer_id, tier, file_id, arrived_at`` lines."""
+def numbered_runs(lines: DataFrame) -> DataFrame:
+    """Runs of equal tiers per customer: ``customer_id, _run, tier, valid_from``, runs numbered in order."""
     lines = lines.select("customer_id", "tier", "file_id", "arrived_at").distinct()
     w = Window.partitionBy("customer_id").orderBy(
         "arrived_at", "file_id", F.col("tier").asc_nulls_first())
@@ -29,7 +29,12 @@ def tier_runs(lines: DataFrame) -> DataFrame:
     starts = lines.withColumn("_start", prev.isNull() | ~prev["tier"].eqNullSafe(F.col("tier")))
     runs = starts.withColumn(
         "_run", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_run = runs.where("_start").select("customer_id", "_run", "tier", F.col("arrived_at").alias("valid_from"))
+    return runs.where("_start").select("customer_id", "_run", "tier", F.col("arrived_at").alias("valid_from"))
+
+
+def tier_runs(lines: DataFrame) -> DataFrame:
+    """Runs of equal tiers per customer from ``customer_id, tier, file_id, arrived_at`` lines."""
+    per_run = numbered_runs(lines)
     rw = Window.partitionBy("customer_id").orderBy("_run")
     return per_run.select(
         "customer_id", "tier", "valid_from",
@@ -38,6 +43,15 @@ def tier_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def tier_changes(raw_customers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every change of a known customer's tier: ``customer_id, from_tier, to_tier, changed_at``."""
+    lines = raw_customers.where(F.col("customer_id").isNotNull()).select("customer_id", "tier", "file_id")
+    before = F.lag(F.struct("tier")).over(Window.partitionBy("customer_id").orderBy("_run"))
+    runs = numbered_runs(with_arrival(lines, ledger)).withColumn("_before", before).where(F.col("_before").isNotNull())
+    return runs.select("customer_id", F.col("_before.tier").alias("from_tier"), F.col("tier").alias("to_tier"),
+                       F.col("valid_from").alias("changed_at"))
+
+
 # Reference SQL (DuckDB) for the tier history over raw lines.
 CUSTOMER_TIER_HISTORY_SQL = """
 WITH o AS (

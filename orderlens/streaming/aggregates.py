@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from orderlens.functions import exact, to_double
+from orderlens.functions.money import MONEY_SCALE
 from orderlens.functions.time import day_end_micros, utc_hour
 from orderlens.plans.staging import (
     ALLOWED_STATUSES,
@@ -51,7 +52,8 @@ from orderlens.streaming.sinks import BatchAppendTable, KeyedTable, add_counts
 log = logging.getLogger(__name__)
 
 _MICROS_PER_DAY = 86_400_000_000
-_MONEY = DecimalType(38, 6)
+# One digit less than sums have, so that adding two of them keeps every decimal.
+_MONEY = DecimalType(37, MONEY_SCALE)
 
 
 # -- daily revenue with a lateness bound ---------------------------------------

@@ -1,12 +1,18 @@
 """Money, ranks and samples that hold on any plan and for any size of amount."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.operators.ranking import cumulative_by_value
+from orderlens.plans.analytics import revenue_concentration
 from orderlens.plans.approximate import sample_orders_by_tier
+from orderlens.plans.audits import layer_reconciliation
 from orderlens.plans.summary import customer_summary
+from orderlens.streaming.aggregates import DAILY_STATE_SCHEMA
+from orderlens.streaming.sinks import add_counts
 
 ENRICHED = ("order_id string, customer_id string, full_name string, tier string, order_date date, "
             "order_amount double, is_completed boolean")
@@ -20,6 +26,32 @@ def test_very_large_and_very_small_amounts_sum_exactly(spark):
     assert got == {"A": (2e12, 1e12), "B": (0.0000008, 0.0)}
 
 
+def test_layers_agree_on_tiny_and_huge_amounts(spark):
+    day = dt.date(2024, 1, 1)
+    amounts = [0.0000004, 0.0000004, 2e12, 0.1]
+    rows = [(str(i), "A" if i < 2 else "B", "n", "gold", day, a, True, "completed") for i, a in enumerate(amounts)]
+    enriched = spark.createDataFrame(rows, ENRICHED + ", status string")
+    layers = {r.layer: r.revenue for r in layer_reconciliation(enriched, enriched, enriched, customer_summary(enriched)).collect()}
+    assert layers == {"raw_orders": None, "stg_orders": 2000000000000.1000008, "int_orders_enriched": 2000000000000.1000008,
+                      "customer_orders": 2000000000000.1000008}
+
+
+def test_concentration_of_tiny_and_huge_revenues(spark):
+    rows = [("A", 0.0000004), ("B", 0.0000004)]
+    tiny = revenue_concentration(spark.createDataFrame(rows, "customer_id string, total_revenue double"), (0.5, 1.0))
+    assert [tuple(r) for r in tiny.collect()] == [(0.5, 1, 4e-07, 0.5), (1.0, 2, 8e-07, 1.0)]
+    huge = revenue_concentration(spark.createDataFrame(rows + [("C", 2e12), ("D", None)], "customer_id string, total_revenue double"), (0.3,))
+    assert [r.revenue for r in huge.collect()] == [2e12]
+    none = revenue_concentration(spark.createDataFrame([], "customer_id string, total_revenue double"), (0.3,))
+    assert [tuple(r) for r in none.collect()] == [(0.3, 0, 0.0, None)]
+
+
+def test_streamed_totals_keep_every_decimal(spark):
+    state = spark.createDataFrame([("k", Decimal("0.0000004"))], StructType([StructField("k", StringType()), DAILY_STATE_SCHEMA["revenue"]]))
+    (row,) = add_counts(state, state, ["k"], ["revenue"]).collect()
+    assert float(row.revenue) == 8e-07
+
+
 def test_cumulative_counts_do_not_depend_on_exchange_reuse(spark):
     n = 100_000
     df = spark.range(n).select(((F.col("id") * 7919) % n).alias("v"))
