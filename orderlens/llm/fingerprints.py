@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import text_or_empty, words_of
+from orderlens.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 # One in this many shingle hashes is kept.
@@ -76,18 +77,21 @@ def with_following(df: DataFrame, key: str, partitions: int) -> DataFrame:
     marks = [m / partitions for m in range(1, partitions)]
     found = df.agg(F.percentile_approx(key, marks or [0.5], 100 * partitions)).first()[0] or []
     bounds = sorted(set(found)) if marks else []
-    range_of = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b < F.col(key))) if bounds else F.lit(0)
-    ranged = df.withColumn("_range", F.when(F.col(key).isNull(), F.lit(0)).otherwise(range_of))
-    # One row per range.
-    tops = [(r["_range"], r.top) for r in ranged.groupBy("_range").agg(F.max(key).alias("top")).orderBy("_range").collect()]
-    homes = [F.struct(F.col("_range").alias("range"), F.lit(False).alias("ghost"))]
-    above = F.lit(None).cast("int")
-    for i, (_, top) in enumerate(tops):
-        target = tops[(i + 1) % len(tops)][0]
-        above = F.when(F.col(key) == F.lit(top), F.lit(target)).otherwise(above)
-    homes.append(F.when(above.isNotNull(), F.struct(above.alias("range"), F.lit(True).alias("ghost"))))
-    return ranged.withColumn("_home", F.explode(F.array_compact(F.array(*homes)))) \
-        .withColumns({"_range": F.col("_home.range"), "_ghost": F.col("_home.ghost")}).drop("_home")
+    # One literal for all bounds, searched by halving: planning and rows cost little at any number of ranges.
+    sorted_bounds = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    range_of = F.aggregate(steps, F.lit(0), lambda below, step: F.when(
+        (below + step <= len(bounds)) & (F.get(sorted_bounds, below + step - 1) < F.col(key)), below + step).otherwise(below))
+    ranged = df.withColumn("_range", F.coalesce(range_of, F.lit(0)) if bounds else F.lit(0))
+    # One row per range, so these windows and the join are small.
+    tops = ranged.groupBy("_range").agg(F.max(key).alias("_top")).where("_top IS NOT NULL")
+    above = F.coalesce(F.lead("_range").over(Window.orderBy("_range")), F.min("_range").over(Window.partitionBy()))
+    tops = materialize(tops.select("_top", above.alias("_above")))
+    homes = F.array_compact(F.array(
+        F.struct(F.col("_range").alias("range"), F.lit(False).alias("ghost")),
+        F.when(F.col("_above").isNotNull(), F.struct(F.col("_above").alias("range"), F.lit(True).alias("ghost")))))
+    return ranged.join(F.broadcast(tops), ranged[key] == tops["_top"], "left").withColumn("_home", F.explode(homes)) \
+        .withColumns({"_range": F.col("_home.range"), "_ghost": F.col("_home.ghost")}).drop("_home", "_top", "_above")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -49,8 +49,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_epochs: int) -> Dat
                          F.when(F.col("full"), F.col("limit")).otherwise(F.coalesce(share, F.lit(0.0))).alias("target"), "full")
 
 
-def _draw(id_col: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), id_col)
+def _draw(row_id: Column, text: Column, seed: int) -> Column:
+    """A row's place in the random order; the text keeps rows apart that share an id or have none."""
+    return F.xxhash64(F.lit(seed), row_id, text)
 
 
 def mix_plan(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 0,
@@ -62,8 +63,8 @@ def mix_plan(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int
     ``cut_id``) that would pass it, of which ``cut_words`` words are taken.
     """
     sizes = materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"),
-                                    word_count(F.col(text_col)).alias("size"))
-                        .withColumn("draw", _draw(F.col("doc_id"), seed)))
+                                    word_count(F.col(text_col)).alias("size"),
+                                    _draw(F.col(id_col).cast("long"), F.col(text_col), seed).alias("draw")))
     targets = stored_table(source_targets(sizes, weights, max_epochs), "mix-targets")
     whole = F.when(F.col("full"), F.lit(max_epochs)).otherwise(F.floor(F.try_divide(F.col("target"), F.col("source_size"))))
     plan = targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("int")) \
@@ -88,10 +89,10 @@ def with_mix(docs: DataFrame, plan: DataFrame, seed: int = 0,
     The mix takes all words of a row ``whole`` times, then its first ``part``
     words once more.  ``seed`` must be the plan's.  The same input, plan and
     seed always give the same mix.  Rows without words are never taken.  Rows
-    repeating an id in one source are drawn together.
+    of one source that repeat both id and text are drawn together.
     """
     p = plan.select(F.struct("*").alias("_plan"))
-    size, draw, row_id = word_count(F.col(text_col)), _draw(F.col(id_col).cast("long"), seed), F.col(id_col).cast("long")
+    size, draw, row_id = word_count(F.col(text_col)), _draw(F.col(id_col).cast("long"), F.col(text_col), seed), F.col(id_col).cast("long")
     joined = docs.join(p, docs[source_col].eqNullSafe(p["_plan.source"]), "left").withColumn("_size", size)
     cut = F.struct(F.col("_plan.cut_draw").alias("d"), F.col("_plan.cut_id").alias("i"))
     own = F.struct(draw.alias("d"), row_id.alias("i"))
@@ -109,11 +110,15 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, se
     The one document per source that is taken in part comes with its first
     words, joined by spaces.
     """
-    plan = mix_plan(docs, weights, max_epochs, seed, id_col, text_col, source_col)
-    mixed = with_mix(docs, plan, seed, id_col, text_col, source_col)
-    cut = F.concat_ws(" ", F.slice(words_of(F.col(text_col)), 1, F.col("_mix.part").cast("int")))
-    last = F.when(F.col("_mix.part") == F.col("_mix.size"), F.col(text_col)).otherwise(cut)
+    # The documents' own columns stay apart from those added on the way.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"),
+                       docs[text_col].alias("text"), docs[source_col].alias("source"))
+    plan = mix_plan(rows, weights, max_epochs, seed, "id", "text", "source")
+    mixed = with_mix(rows, plan, seed, "id", "text", "source")
+    cut = F.concat_ws(" ", F.slice(words_of(F.col("text")), 1, F.col("_mix.part").cast("int")))
+    last = F.when(F.col("_mix.part") == F.col("_mix.size"), F.col("text")).otherwise(cut)
     copies = F.concat(F.array_repeat(F.lit(False), F.col("_mix.whole")),
                       F.when(F.col("_mix.part") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
     taken = mixed.where(F.col("_mix.size") > 0).withColumn("_last", F.explode(copies))
-    return taken.select(*[F.when(F.col("_last"), last).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    text = F.when(F.col("_last"), last).otherwise(F.col("text"))
+    return taken.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -48,11 +48,11 @@ class _Queue:
 
 
 def source_quanta(docs: DataFrame, tokenizer_path: str, end_id: int, quantum: int,
-                  id_col: str, text_col: str, source_col: str) -> DataFrame:
+                  id_col: str, text_col: str, source_col: str, with_ids: bool = False) -> DataFrame:
     """Cut every source's tokens into quanta of ``quantum`` tokens, within each input partition.
 
     A row has the pieces of documents in one quantum.  The shorter last quantum
-    of each source and partition also carries its token ids.
+    of each source and partition also carries its token ids; ``with_ids``, all do.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
                        text_or_empty(F.col(text_col)).alias("text"), F.spark_partition_id().alias("part"))
@@ -82,7 +82,8 @@ def source_quanta(docs: DataFrame, tokenizer_path: str, end_id: int, quantum: in
                         queue.filled += length
                         start += length
                         if queue.filled == quantum:
-                            out.append((part, source, queue.turn, quantum, _pieces(queue.pieces), None))
+                            whole = b"".join([*queue.ids, taken]) if with_ids else None
+                            out.append((part, source, queue.turn, quantum, _pieces(queue.pieces), whole))
                             queue.turn, queue.filled, queue.pieces, queue.ids = queue.turn + 1, 0, [], []
                         else:
                             queue.ids.append(taken)
@@ -128,7 +129,7 @@ def _scheduled(quanta: DataFrame, quantum: int, weights: DataFrame | None) -> Da
     if weights is not None:
         given = weights.select(F.col("source").alias("_given"), "weight")
         begun = begun.join(given, begun["_source"].eqNullSafe(given["_given"]), "left") \
-            .withColumn("share", F.coalesce("weight", F.lit(1e-9))).drop("_given", "weight")
+            .withColumn("share", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(1e-9))).drop("_given", "weight")
     begun = stored_table(begun, "queue-starts")
     joined = quanta.join(begun, quanta.source.eqNullSafe(begun["_source"]) & (quanta.part == begun["_part"]))
     room = F.when(is_end, quantum - F.col("rest_before") % quantum).otherwise(F.lit(quantum)).cast("long")
@@ -136,7 +137,7 @@ def _scheduled(quanta: DataFrame, quantum: int, weights: DataFrame | None) -> Da
                      F.struct(room.alias("begin"), F.col("n_tokens").alias("stop")))
     after_full = F.floor((F.col("rest_before") + F.col("r.begin")) / quantum)
     return joined.withColumn("r", F.explode(F.filter(ranges, lambda r: r["begin"] < r["stop"]))).select(
-        "part", "source", "pieces", "ids", "r.begin", "r.stop", "share", (F.col("r.stop") - F.col("r.begin")).alias("n_tokens"),
+        "part", "source", "pieces", "ids", F.col("turn").alias("own_turn"), "r.begin", "r.stop", "share", (F.col("r.stop") - F.col("r.begin")).alias("n_tokens"),
         F.when(is_end, F.col("full") + after_full).otherwise(F.col("begun") + F.col("turn")).alias("turn"),
         (is_end & (after_full == F.floor(F.col("rest") / quantum))).alias("short"),
     ).withColumn("due", (F.col("turn") + 0.5) / F.col("share")).drop("share")
@@ -154,42 +155,54 @@ def _cut_ends(placed: DataFrame, length: int) -> DataFrame:
                         at = row["position"] + p["at"] + done - row["begin"]
                         n = min(last - done, length - at % length)
                         first = p["at"] + done
-                        out.append((p["doc_id"], p["start"] + done, n, zlib.crc32(row["ids"][4 * first:4 * (first + n)]),
-                                    p["doc_tokens"], at // length, at % length))
+                        ids = row["ids"][4 * first:4 * (first + n)]
+                        out.append((p["doc_id"], p["start"] + done, n, zlib.crc32(ids), p["doc_tokens"], at // length, at % length, ids))
                         done += n
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), pa.int64()) for c in (zip(*out) if out else [[]] * 7)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                [pa.array(list(c), pa.binary() if i == 7 else pa.int64()) for i, c in enumerate(zip(*out) if out else [[]] * 8)],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return placed.select("pieces", "ids", "begin", "stop", "position").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096, quantum: int = 256,
          weights: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-         source_col: str = "source") -> DataFrame:
+         source_col: str = "source", with_ids: bool = False) -> DataFrame:
     """Pack all documents, each ended by ``end_id``, into sequences of ``length`` tokens.
 
     Every token lies in exactly one piece.  A row is one piece: ``doc_id``,
     ``start`` (tokens of its document before it), ``length``, ``ids_crc32``
     (CRC-32 of its ids as little-endian unsigned 32-bit integers),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  All
-    sequences are full but the last.  ``length`` must be a multiple of
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  ``with_ids``
+    adds ``ids``, the piece's ids in that form: the ``ids`` of a sequence's rows
+    by ``offset``, joined, are the sequence.  All sequences are full but the last.  ``length`` must be a multiple of
     ``quantum``.
 
     ``weights`` (``source``, ``weight``) sets the mixture; without it, each
     source's share of all tokens does, and every source lasts to the end.  A
-    source that runs out leaves its share to the others.  NULL is a source of
+    source that runs out leaves its share to the others; one that weighs 0 or is
+    not listed comes after all others.  NULL is a source of
     its own.  NULL and empty texts consist of the end token.  Repeated rows are
     packed once each.  Other columns are ignored; an empty table gives no rows.
     """
     if length % quantum:
         raise ValueError("the sequence length must be a multiple of the quantum")
-    quanta = materialize(source_quanta(docs, tokenizer_path, end_id, quantum, id_col, text_col, source_col))
+    quanta = source_quanta(docs, tokenizer_path, end_id, quantum, id_col, text_col, source_col, with_ids)
+    quanta = stored_table(quanta, "token-quanta") if with_ids else materialize(quanta)
+    # Ids of full quanta stay where they are until every quantum has its place.
+    slim = quanta.withColumn("ids", F.when(F.col("n_tokens") < quantum, F.col("ids")))
     order = [F.col("short"), F.col("due"), F.col("source").asc_nulls_last(), F.col("turn"), F.col("part")]
-    placed = running_totals(_scheduled(quanta, quantum, weights), order, {"position": "n_tokens"})
+    placed = running_totals(_scheduled(slim, quantum, weights), order, {"position": "n_tokens"})
+    full = placed.where(F.col("ids").isNull()).drop("ids")
+    ids = []
+    if with_ids:
+        tokens = quanta.where(F.col("n_tokens") == quantum).select(
+            F.col("part").alias("_part"), F.col("source").alias("_source"), F.col("turn").alias("_turn"), "ids")
+        full = full.join(tokens, (full.part == tokens["_part"]) & full.source.eqNullSafe(tokens["_source"]) & (full.own_turn == tokens["_turn"]))
+        ids = [F.substring("ids", (4 * F.col("p.at") + 1).cast("int"), (4 * F.col("p.length")).cast("int")).alias("ids")]
     at = F.col("position") + F.col("p.at")
-    whole = placed.where(F.col("ids").isNull()).select("position", F.explode("pieces").alias("p")).select(
+    whole = full.select("position", F.explode("pieces").alias("p"), *["ids" for _ in ids]).select(
         "p.doc_id", "p.start", "p.length", "p.ids_crc32", "p.doc_tokens",
-        F.floor(at / length).alias("sequence_id"), (at % length).alias("offset"))
-    return whole.unionByName(_cut_ends(placed.where(F.col("ids").isNotNull()), length))
+        F.floor(at / length).alias("sequence_id"), (at % length).alias("offset"), *ids)
+    return whole.unionByName(_cut_ends(placed.where(F.col("ids").isNotNull()), length).select(*whole.columns))

@@ -253,7 +253,10 @@ def remove_repeated_spans(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         pieces = re.findall(rb"[^ \t-\r]+[ \t-\r]*", text.encode())
         return b"".join(_kept_words(pieces, spans, size)).decode()
 
-    marked = with_repeated_spans(docs, size, id_col, text_col)
+    # The documents' own columns stay apart from those added on the way.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    marked = with_repeated_spans(rows, size, "id", "text")
     # Not to be computed again in the filter below.
     once = F.udf(cut, "string", useArrow=True).asNondeterministic()
-    return marked.withColumn(text_col, once(text_col, "_spans")).where(F.col("_spans").isNull() | (F.col(text_col) != "")).select(*docs.columns)
+    left = marked.withColumn("text", once("text", "_spans")).where(F.col("_spans").isNull() | (F.col("text") != ""))
+    return left.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

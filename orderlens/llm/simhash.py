@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import stored_table
 from orderlens.llm.words import text_or_empty
 from orderlens.operators.graph import component_labels
 from orderlens.sources.tables import materialize
@@ -54,16 +55,18 @@ def simhash(text: str, shingle_words: int) -> int:
 
 
 def with_simhash(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) for every row."""
-    schema = pa.schema([("doc_id", pa.int64()), ("bits", pa.int64())])
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed long) for every row."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("bits", pa.int64())])
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], schema=schema)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(values.view(np.int64))], schema=schema)
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(F.col(text_col)).alias("text")) \
-        .mapInArrow(fingerprints, "doc_id long, bits long")
+    text = text_or_empty(F.col(text_col))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")) \
+        .mapInArrow(fingerprints, "doc_id long, text_hash long, bits long")
 
 
 def bit_agreement(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
@@ -166,6 +169,14 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return pairs.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
 
+def _grouped(marked: DataFrame, distance: int) -> DataFrame:
+    """``bits``, the ``root`` of their near-duplicate group and the least ``doc_id`` with these bits."""
+    # Copies share a fingerprint, so links are sought between distinct ones only.
+    distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    labels = component_labels(materialize(fingerprint_links(distinct.select("bits"), distance).distinct()))
+    return distinct.join(labels, distinct.bits == labels.id, "left").select("bits", "first_id", F.coalesce("component", "bits").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -177,13 +188,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     component, which is NULL when it has no other id.  Other columns are
     ignored, and an empty table gives no rows.
     """
-    marked = materialize(with_simhash(docs, id_col, text_col, shingle_words))
-    # Copies share a fingerprint, so links are sought between distinct ones only.
-    distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    links = materialize(fingerprint_links(distinct.select("bits"), distance).distinct())
-    labels = component_labels(links)
-    rooted = distinct.join(labels, distinct.bits == labels.id, "left") \
-        .select("bits", "first_id", F.coalesce("component", "bits").alias("root"))
+    marked = materialize(with_simhash(docs, id_col, text_col, shingle_words).drop("text_hash"))
+    rooted = _grouped(marked, distance)
     roots = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = materialize(rooted.join(roots, "root").select("bits", "component_id"))
     return marked.join(named, "bits").select(
@@ -192,15 +198,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the least id of every near-duplicate group, all columns kept.
+    """One document of every near-duplicate group, all columns kept.
 
-    Of rows that repeat that id, the least by all columns stays.  Rows with a
-    NULL id all stay, since nothing tells their documents apart.
+    The document with the least id stays; NULL ids come last, and of different
+    texts under one id the one with the least hash stays.  Different texts are
+    never taken for each other because they share an id.  Of rows repeating both
+    id and text, any one stays.
+
+    Texts are only moved where id and text repeat together.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance, id_col, text_col)
-    first = materialize(groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_first")).distinct())
-    others = [c for c in docs.columns if c != id_col]
-    kept = docs.join(first, docs[id_col] == first["_first"], "left_semi") \
-        .groupBy(id_col).agg(F.min(F.struct(*others)).alias("_row")) \
-        .select(*[F.col(c) if c == id_col else F.col("_row")[c].alias(c) for c in docs.columns])
-    return kept.union(docs.where(F.col(id_col).isNull()))
+    marked = materialize(with_simhash(docs, id_col, text_col, shingle_words))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    chosen = marked.join(_grouped(marked, distance).select("bits", "root"), "bits").groupBy("root").agg(F.min(order).alias("first"))
+    repeats = marked.groupBy("doc_id", "text_hash").agg((F.count(F.lit(1)) > 1).alias("repeats"))
+    kept = chosen.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")).distinct()
+    kept = kept.join(repeats, kept.kept_id.eqNullSafe(repeats.doc_id) & (kept.kept_hash == repeats.text_hash))
+    kept = stored_table(kept.select("kept_id", "kept_hash", "repeats"), "kept-documents")
+
+    # The documents' own columns stay apart from those added here.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].cast("long").alias("id"),
+                       F.xxhash64(text_or_empty(docs[text_col])).alias("text_hash"))
+    matches = rows.id.eqNullSafe(kept.kept_id) & (rows.text_hash == kept.kept_hash)
+    once = rows.join(kept.where(~F.col("repeats")), matches, "left_semi")
+    several = rows.join(kept.where("repeats"), matches, "left_semi").dropDuplicates(["id", "text_hash"])
+    return once.unionByName(several).select("row.*")

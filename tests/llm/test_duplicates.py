@@ -70,11 +70,20 @@ def test_one_document_per_group_stays(docs, documents, odd_docs, no_docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
     odd = [r.doc_id for r in simhash.keep_one_per_group(odd_docs).collect()]
-    assert odd.count(None) == 2 and odd.count(4) == 1
+    # Both rows without an id are copies; two different texts share id 4; three equal rows have id 10.
+    assert odd.count(None) == 0 and odd.count(4) == 2 and odd.count(10) == 1
     assert simhash.near_duplicate_groups(odd_docs).count() == odd_docs.count()
     assert simhash.keep_one_per_group(no_docs).count() == 0
 
 
+def test_texts_sharing_an_id_or_having_none_all_stay(spark):
+    rows = [(i, f"text number {t} " * 3 + "xyz"[t % 3] * 40 * t, {"a": t}, "r") for t, i in enumerate([1, 1, None, None, 2])]
+    df = spark.createDataFrame(rows + rows[:3], "id long, body string, text map<string,int>, row string")
+    kept = simhash.keep_one_per_group(df, id_col="id", text_col="body")
+    assert kept.columns == df.columns
+    assert sorted((r.body for r in kept.collect())) == sorted(r[1] for r in rows)
+
+
 def expected_kept(rows, size):
     words = {i: (t or "").encode().split() for i, t in rows}
     first = {}
@@ -154,6 +163,24 @@ def test_fingerprints_of_edited_texts(docs, documents):
         assert abs(r.near_next - expected_likeness(own, expected_sketch(other))) < 1e-9
 
 
+def test_edits_are_the_same_at_any_number_of_partitions(spark, docs):
+    few = sorted(map(tuple, fingerprints.compare_with_edits(docs).collect()))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        many = fingerprints.compare_with_edits(docs)
+        assert sorted(map(tuple, many.collect())) == few
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_passages_keep_columns_of_any_name(spark, docs):
+    renamed = docs.withColumnsRenamed({"size": "_id", "part": "_tag", "rank": "_spans", "lang": "row"})
+    got = repeated_spans.remove_repeated_spans(renamed)
+    assert got.columns == renamed.columns
+    assert sorted(r.text or "" for r in got.collect()) == sorted(r.text or "" for r in repeated_spans.remove_repeated_spans(docs).collect())
+
+
 def test_short_texts_are_found_in_longer_ones(spark):
     rng = random.Random(7)
     rows = []

@@ -164,3 +164,14 @@ def test_automaton_equals_greedy_cutting(vocabulary, words):
     starts = ends - [len(w) for w in words]
     got = counter.count(np.frombuffer(b"".join(words), np.uint8), starts, ends)
     assert got.tolist() == [greedy_pieces(w, vocabulary) for w in words]
+
+
+def test_sequences_carry_their_ids_and_a_source_without_weight_comes_last(spark):
+    rows = [(i, f"word{i} " * 40, "ab"[i % 2]) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "source string, weight double")
+    got = packing.pack(df, PATH, END, length=400, quantum=50, weights=weights, with_ids=True).collect()
+    check_packing(got, {r[0]: r[1] for r in rows}, 400)
+    assert all(crc(np.frombuffer(r.ids, "<u4").tolist()) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in got)
+    last_a = max(r.sequence_id for r in got if r.doc_id % 2 == 0 and r.length == 50)
+    assert all(r.sequence_id >= last_a for r in got if r.doc_id % 2 and r.length == 50)
