@@ -28,7 +28,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack(docs, jobs.tokenizer_file(), jobs.END_ID, length=4096)
+    return packing.pack(docs, jobs.tokenizer_file(), jobs.END_ID, length=4096, with_ids=True)
 
 
 STAGES = [
@@ -41,7 +41,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each stage's result is stored before the next reads it."""
+    """Apply all stages to the documents of ``folder``; each stage's result is stored before the next reads it.
+
+    The result holds pieces of packed sequences with their token ids: joined by
+    ``offset``, the ``ids`` of a ``sequence_id`` are one training sequence.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         path = scratch_location(spark, f"stage-{i}")
