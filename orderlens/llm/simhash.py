@@ -205,7 +205,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int =
     never taken for each other because they share an id.  Of rows repeating both
     id and text, any one stays.
 
-    Texts are only moved where id and text repeat together.
+    Texts are moved once at most: not at all while the list of documents that
+    stay is small enough for Spark to broadcast it.
     """
     marked = materialize(with_simhash(docs, id_col, text_col, shingle_words))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
