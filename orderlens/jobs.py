@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import quality
+from orderlens.operators import dependencies, quality
 from orderlens.plans import (
     analytics,
     approximate,
@@ -26,6 +26,7 @@ from orderlens.plans import (
     identity,
     incremental,
     models,
+    order_numbers,
     refresh,
     repair,
     restatement,
@@ -437,6 +438,12 @@ def customer_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.customer_identity_links(_raw(spark, source_dir).customers())
 
 
+def duplicate_customers(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of customer ids that look like one person by name and signup day."""
+    raw = _raw(spark, source_dir)
+    return identity.duplicate_customers(raw.customers(), raw.ledger(), max_edits)
+
+
 def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tier history per customer with validity intervals from file arrivals."""
     raw = _raw(spark, source_dir)
@@ -493,3 +500,17 @@ def tier_change_effect(spark: SparkSession, source_dir: str, days: int = 90) ->
     """Completed orders and revenue before and after customers change tier."""
     raw = _raw(spark, source_dir)
     return tier_effects.tier_change_effect(raw.orders(), raw.customers(), raw.ledger(), days)
+
+
+def reused_order_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that share their number with another customer's order, stored with the revenue they hide."""
+    raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "order-numbers"))
+    return order_numbers.report_reused_numbers(raw.orders(), raw.ledger(), store)
+
+
+def column_dependencies(spark: SparkSession, source_dir: str, max_error: float = 0.01) -> DataFrame:
+    """Which columns of the raw order and customer lines determine others."""
+    raw = _raw(spark, source_dir)
+    found = [dependencies.column_dependencies(table, max_error).select(F.lit(name).alias("table_name"), "*")
+             for name, table in (("raw_orders", raw.orders()), ("raw_customers", raw.customers()))]
+    return found[0].union(found[1])

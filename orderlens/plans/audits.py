@@ -135,6 +135,11 @@ def conflicting_customer_records(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+# The latest version of a customer or order is its greatest line by these columns.
+CUSTOMER_VERSION_ORDER = ("arrived_at", "file_id", "tier", "email", "first_name", "last_name", "signup_date")
+ORDER_VERSION_ORDER = ("arrived_at", "file_id", "status", "amount_usd", "customer_id", "order_date", "country_code")
+
+
 def with_arrival(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Raw lines with their file's ``arrived_at`` (inner join on ``file_id``)."""
     return lines.join(ledger.select("file_id", "arrived_at"), "file_id", "inner")
@@ -146,7 +151,7 @@ def latest_customers(raw_customers: DataFrame, ledger: DataFrame) -> DataFrame:
     latest = latest_per_key(
         arrived,
         "customer_id",
-        order=("arrived_at", "file_id", "tier", "email", "first_name", "last_name", "signup_date"),
+        order=CUSTOMER_VERSION_ORDER,
         payload=("first_name", "last_name", "email", "signup_date", "tier", "file_id"),
         extra_aggs=[distinct_lines(CUSTOMER_TEXT_COLUMNS[1:]).alias("versions")],
     )
@@ -168,7 +173,7 @@ def latest_orders(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
     latest = latest_per_key(
         arrived,
         "order_id",
-        order=("arrived_at", "file_id", "status", "amount_usd", "customer_id", "order_date", "country_code"),
+        order=ORDER_VERSION_ORDER,
         payload=("customer_id", "order_date", "status", "amount_usd", "country_code", "file_id"),
         extra_aggs=[F.count(F.lit(1)).alias("lines")],
     )
