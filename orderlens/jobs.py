@@ -22,6 +22,7 @@ from orderlens.plans import (
     checks,
     enrichment,
     erasure,
+    forecast,
     history,
     identity,
     incremental,
@@ -468,6 +469,12 @@ def tier_prediction(spark: SparkSession, source_dir: str, drop_invalid_amounts:
                                   _customers(spark, source_dir)).predictions
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
+    """Expected completed orders per country and day for the coming weeks."""
+    raw = _raw(spark, source_dir)
+    return forecast.demand_forecast(raw.orders(), raw.ledger(), days)
+
+
 def amount_anomaly_model(spark: SparkSession, source_dir: str, drop_invalid_amounts: bool = True) -> DataFrame:
     """Order amounts scored against normal amounts for the customer and country."""
     return models.amount_anomaly_model(_staged(spark, source_dir, drop_invalid_amounts))
