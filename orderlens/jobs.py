@@ -20,6 +20,7 @@ from orderlens.plans import (
     approximate,
     audits,
     checks,
+    drift,
     enrichment,
     erasure,
     forecast,
@@ -521,3 +522,9 @@ def column_dependencies(spark: SparkSession, source_dir: str, max_error: float =
     found = [dependencies.column_dependencies(table, max_error).select(F.lit(name).alias("table_name"), "*")
              for name, table in (("raw_orders", raw.orders()), ("raw_customers", raw.customers()))]
     return found[0].union(found[1])
+
+
+def file_amount_drift(spark: SparkSession, source_dir: str, baseline_files: int = 20, max_distance: float = 0.2) -> DataFrame:
+    """Each landed orders file's amounts against those of the files before it, with an alert on a shift."""
+    raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "drift"))
+    return drift.watch_amounts(raw.orders(), raw.ledger(), store, baseline_files, max_distance)
