@@ -20,6 +20,7 @@ from orderlens.plans import (
     approximate,
     audits,
     checks,
+    customer_master as masters,
     drift,
     enrichment,
     erasure,
@@ -528,3 +529,9 @@ def file_amount_drift(spark: SparkSession, source_dir: str, baseline_files: int
     """Each landed orders file's amounts against those of the files before it, with an alert on a shift."""
     raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "drift"))
     return drift.watch_amounts(raw.orders(), raw.ledger(), store, baseline_files, max_distance)
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per real person, stored beside the table that gives each customer id its master id."""
+    raw, store = _raw(spark, source_dir), TableStore(spark, scratch_location(spark, "customer-master"))
+    return masters.write_customer_master(raw.orders(), raw.customers(), raw.ledger(), store)

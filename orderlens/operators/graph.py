@@ -47,13 +47,15 @@ def _digest(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Component label (least id) for every node.
 
     ``nodes`` has one column ``id``; ``links`` has ``id`` and ``key``, and two
-    ids sharing a key are linked.  Returns ``id, component``.
+    ids sharing a key are linked.  ``pairs`` may hold further linked ids in its
+    two columns.  Returns ``id, component``.
     """
     # Linking every id to the least id of its key joins the same ids.
     least = links.groupBy("key").agg(F.min("id").alias("least"))
-    labels = component_labels(links.join(least, "key").select("id", "least"))
+    linked = links.join(least, "key").select("id", "least")
+    labels = component_labels(linked if pairs is None else linked.union(pairs))
     return nodes.distinct().join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -22,12 +22,15 @@ def normalized_email(col):
     return F.when(e != "", e)
 
 
+def email_links(raw_customers: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of every customer line with an id and an email address."""
+    return raw_customers.select(F.col("customer_id").alias("id"), normalized_email(F.col("email")).alias("key")).dropna()
+
+
 def customer_identity_links(raw_customers: DataFrame) -> DataFrame:
     """Per customer id: ``entity_id`` (least id of its email-linked group) and ``entity_size``."""
     ids = raw_customers.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id"))
-    links = raw_customers.select(F.col("customer_id").alias("id"), normalized_email(F.col("email")).alias("key")) \
-        .where(F.col("id").isNotNull() & F.col("key").isNotNull())
-    comp = connected_components(ids, links)
+    comp = connected_components(ids, email_links(raw_customers))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("entity_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("customer_id"), F.col("component").alias("entity_id"), "entity_size")
@@ -67,7 +70,7 @@ def duplicate_customers(raw_customers: DataFrame, ledger: DataFrame, max_edits:
     same = a.join(b.withColumnRenamed("text_b", "text_a"), ["day", "text_a"]).where(F.col("id_a") < F.col("id_b"))
     pairs = materialize(misspelled.union(same.select("id_a", "id_b", F.lit(0))).select(
         F.least("id_a", "id_b").alias("customer_id_a"), F.greatest("id_a", "id_b").alias("customer_id_b"), "edits"))
-    emails = lines.select("customer_id", normalized_email(F.col("email")).alias("address")).dropna().distinct()
+    emails = email_links(raw_customers).toDF("customer_id", "address").distinct()
     sharing = pairs.drop("edits").join(emails.withColumnRenamed("customer_id", "customer_id_a"), "customer_id_a") \
         .join(emails.withColumnRenamed("customer_id", "customer_id_b"), ["customer_id_b", "address"]) \
         .select("customer_id_a", "customer_id_b", F.lit(True).alias("shares_email")).distinct()

@@ -9,9 +9,11 @@ import pytest
 from orderlens import jobs
 from orderlens.operators.dependencies import column_dependencies
 from orderlens.operators.similar import similar_texts
+from orderlens.plans.customer_master import write_customer_master
 from orderlens.plans.identity import duplicate_customers
 from orderlens.plans.order_numbers import lost_revenue, reused_order_numbers
 from orderlens.sources.raw import CUSTOMER_TEXT_COLUMNS, LEDGER_SCHEMA, ORDER_TEXT_COLUMNS, raw_schema
+from orderlens.sources.tables import TableStore
 from tests.conftest import data_dir
 
 
@@ -51,6 +53,27 @@ def test_misspelled_customers_pair_whatever_their_email(spark):
     assert sorted(map(tuple, got.collect())) == [("A", "B", 0, True), ("A", "C", 2, False), ("B", "C", 2, False)]
 
 
+def test_one_record_per_person(spark, tmp_path):
+    day = "2024-01-05"
+    people = [  # made up for the test
+        ("A", "Ann", "Miller", "a@example.com", day, "gold", 1), ("B", "Ann", "Miler", "b@example.com", day, "", 2),
+        ("C", None, None, " B@example.com", None, None, 3), ("D", "Bob", "Stone", None, day, "silver", 1),
+        (None, "Ann", "Miller", "a@example.com", day, "gold", 3), ("E", "Eve", "Hill", "", None, "gold", 77),
+    ]
+    lines = [
+        ("1", "A", day, "completed", "0.1", "US", 1), ("2", "C", None, "completed", "0.2", "US", 1), ("3", "c", day, "completed", "5", "US", 1),
+        ("4", "B", "2024-02-01", "completed", "3", "US", 1), ("4", "B", "2024-02-01", "refunded", "3", "US", 2), ("5", "D", day, "completed", "0", "US", 1),
+    ]
+    store = TableStore(spark, str(tmp_path))
+    got = write_customer_master(spark.createDataFrame(lines, raw_schema(ORDER_TEXT_COLUMNS)),
+                                spark.createDataFrame(people, raw_schema(CUSTOMER_TEXT_COLUMNS)), ledger(spark), store)
+    first = dt.date(2024, 1, 5)
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", ["A", "B", "C"], "Ann Miler", " B@example.com", "gold", 2, 0.3, first, first),
+        ("D", ["D"], "Bob Stone", None, "silver", 0, 0.0, None, None), ("E", ["E"], None, None, None, 0, 0.0, None, None)]
+    assert sorted(map(tuple, store.read("customer_master_ids").collect())) == [("A", "A"), ("B", "A"), ("C", "A"), ("D", "D"), ("E", "E")]
+
+
 def test_orders_hidden_by_another_with_their_number(spark):
     lines = [
         ("1", "a ", "2024-01-01", "completed", "5", "US", 1), ("1", "A", "2024-01-01", "completed", "6", "US", 2),
