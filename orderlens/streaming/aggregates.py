@@ -82,7 +82,7 @@ def daily_partials(lines_with_arrival: DataFrame, allowed_lateness_days: int = 3
 
 def daily_revenue(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
                   allowed_lateness_days: int = 3, drop_invalid_amounts: bool = True,
-                  files_per_batch: int = 256) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Completed revenue per order day, lines arriving too late after the day counted apart."""
     table = KeyedTable(spark, table_root, DAILY_STATE_SCHEMA, "order_date")
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
@@ -104,7 +104,7 @@ _LINE_FIELDS = ("status", "amount_usd", "customer_id", "order_date", "country_co
 
 
 def first_seen_orders(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str,
-                      checkpoint: str, files_per_batch: int = 256) -> DataFrame:
+                      checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """The first line to arrive for each order id, staged but never dropped for its amount.
 
     Spark's streaming aggregation keeps, per order id in its state store, when
@@ -138,7 +138,7 @@ CUSTOMER_TOTALS_SCHEMA = StructType([
 
 
 def customer_totals(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
-                    drop_invalid_amounts: bool = True, files_per_batch: int = 256) -> DataFrame:
+                    drop_invalid_amounts: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Completed lines, exact revenue and last order date per customer id, kept current."""
     table = KeyedTable(spark, table_root, CUSTOMER_TOTALS_SCHEMA, "customer_id")
     staged = stage_orders(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
@@ -172,7 +172,7 @@ def _log_alerts(rows) -> None:
 
 
 def file_quality(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
-                 files_per_batch: int = 256, on_alert: Callable = _log_alerts) -> DataFrame:
+                 files_per_batch: int | None = None, on_alert: Callable = _log_alerts) -> DataFrame:
     """Row-level violations per landed file, with a running total in arrival order."""
     table = BatchAppendTable(spark, table_root, FILE_QUALITY_SCHEMA)
     stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
@@ -191,7 +191,7 @@ def file_quality(spark: SparkSession, landing_dir: str, ledger: DataFrame, table
         # Running totals never decrease, so the largest earlier one is the total so far.
         earlier = table.read(before=batch_id).agg(
             F.coalesce(F.max("cumulative_violations"), F.lit(0)).cast("long")).first()[0]
-        # A batch holds a bounded number of files, so ordering them needs no shuffle of note.
+        # One short row per file of the batch, which the file source lists as well.
         w = Window.orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, 0)
         out = per_file.withColumn("cumulative_violations", F.sum("violations").over(w) + F.lit(earlier)).cache()
         alerts = out.where(F.col("violations") > 0).select("file_id", "violations").collect()
@@ -212,7 +212,7 @@ ARRIVALS_SCHEMA = StructType([
 
 
 def arrivals_by_hour(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
-                     files_per_batch: int = 256) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Order files and lines landed per UTC hour of arrival.
 
     A file lands in exactly one batch, so per-batch distinct file counts add up exactly.

@@ -17,7 +17,7 @@ TIER_HISTORY_SCHEMA = StructType([
 
 
 def tier_history(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str, checkpoint: str,
-                 files_per_batch: int = 256) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Extend the stored tier history with each batch of landed customer files."""
     table = KeyedTable(spark, table_root, TIER_HISTORY_SCHEMA, "customer_id")
     stream = landed_lines(spark, landing_dir, CUSTOMER_LINE_SCHEMA, files_per_batch=files_per_batch)

@@ -48,7 +48,7 @@ def ingest_orders(
     table_root: str,
     checkpoint: str,
     drop_invalid_amounts: bool = True,
-    files_per_batch: int = 256,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> IngestRun:
     """Stage newly landed order files and append them to the staged orders table.
@@ -65,7 +65,7 @@ def ingest_customers(
     landing_dir: str,
     table_root: str,
     checkpoint: str,
-    files_per_batch: int = 256,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> IngestRun:
     """Stage newly landed customer files and append them to the staged customers table."""

@@ -223,3 +223,10 @@ def test_first_seen_orders_loses_no_id_when_files_come_out_of_order(spark, landi
     out = aggregates.first_seen_orders(spark, landing.root, landing.ledger(), str(tmp_path / "f"), str(tmp_path / "ck"),
                                        files_per_batch=1)
     assert sorted(r.order_id for r in out.collect()) == ["A", "B", "C"]
+
+
+def test_many_small_files_make_one_batch(spark, landing, tmp_path):
+    for i in range(260):
+        landing.land(i, [(str(i), "K1", "2024-01-01", "completed", "1.00", "NO")], t(1))
+    run = ingest.ingest_orders(spark, landing.root, str(tmp_path / "stg"), str(tmp_path / "ck"))
+    assert [r.rows_appended for r in run.batches.collect()] == [260]
