@@ -230,3 +230,10 @@ def test_many_small_files_make_one_batch(spark, landing, tmp_path):
         landing.land(i, [(str(i), "K1", "2024-01-01", "completed", "1.00", "NO")], t(1))
     run = ingest.ingest_orders(spark, landing.root, str(tmp_path / "stg"), str(tmp_path / "ck"))
     assert [r.rows_appended for r in run.batches.collect()] == [260]
+
+
+def test_rows_of_a_single_batch_are_read_without_comparing_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), StructType([StructField("k", StringType())]), "k")
+    table.write(spark.createDataFrame([("a", False), ("b", True)], "k string, _removed boolean"), 0)
+    assert rows_of(table.read()) == [("a",)]
+    assert "Window" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
