@@ -237,3 +237,12 @@ def test_rows_of_a_single_batch_are_read_without_comparing_versions(spark, tmp_p
     table.write(spark.createDataFrame([("a", False), ("b", True)], "k string, _removed boolean"), 0)
     assert rows_of(table.read()) == [("a",)]
     assert "Window" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_orders_of_a_first_batch_are_found_by_customer_alone(spark, tmp_path):
+    enriched, _ = merge.merged_tables(spark, str(tmp_path / "e"), str(tmp_path / "s"))
+    row = ("A", "K1", "Ann", "gold", None, "completed", 1.0, "NO", True)
+    enriched.write(spark.createDataFrame([row, ("B", "K2", *row[2:])], enriched.schema), 0)
+    found = merge.orders_of(enriched, spark.createDataFrame([("K1",)], "customer_id string"))
+    assert [r.order_id for r in found.collect()] == ["A"]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
