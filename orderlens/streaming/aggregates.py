@@ -2,11 +2,10 @@
 
 * ``daily_revenue``: per-batch partial totals per order day, added into the
   stored day totals; lateness is judged per line from its file's arrival.
-* ``first_seen_orders``: the first line per order id, kept in Spark's state
-  store by a streaming minimum, so a restart never admits a second line and
-  each batch looks up only its own ids.
-* ``customer_totals``: Spark's streaming aggregation in update mode; changed
-  customers are stored after each batch.
+* ``first_seen_orders``: the first line per order id.  The stored lines are
+  the record of ids seen, so a restart never admits a second line.
+* ``customer_totals``: per-batch totals per customer, added into the stored
+  ones; only customers with new lines are written.
 * ``file_quality``: per-file violation counts with a running total in arrival
   order, alerting on files with violations.
 * ``arrivals_by_hour``: files and lines per arrival hour, added per batch.
@@ -101,31 +100,31 @@ def daily_revenue(spark: SparkSession, landing_dir: str, ledger: DataFrame, tabl
 # -- first-seen line per order id ---------------------------------------------
 
 _LINE_FIELDS = ("status", "amount_usd", "customer_id", "order_date", "country_code")
+FIRST_SEEN_SCHEMA = (
+    "order_id STRING, customer_id STRING, order_date DATE, status STRING, order_amount DOUBLE, "
+    "country_code STRING, file_id BIGINT"
+)
 
 
 def first_seen_orders(spark: SparkSession, landing_dir: str, ledger: DataFrame, table_root: str,
                       checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """The first line to arrive for each order id, staged but never dropped for its amount.
 
-    Spark's streaming aggregation keeps, per order id in its state store, when
-    the id was first and last seen.  An id is new in a batch exactly when both
-    are that batch's time; its least line by (arrival, file id, line text) is
-    then appended.  No id is lost when files are taken out of arrival order,
-    and a restart resumes from the checkpointed state, so no second line is
-    ever admitted.
+    A batch appends the least line, by (arrival, file id, line text), of each id
+    that no earlier batch stored.  No id is lost when files are taken out of
+    arrival order.  A batch that is run again compares with the batches before
+    it only, so no second line is ever admitted.
     """
-    table = BatchAppendTable(spark, table_root)
-    stream = with_arrival(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
-                          ledger).where(F.col("order_id").isNotNull())
-    firsts = stream.withColumn("seen", F.current_timestamp()).groupBy("order_id").agg(
-        F.min(F.struct("arrived_at", "file_id", *_LINE_FIELDS)).alias("first"),
-        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    table = BatchAppendTable(spark, table_root, FIRST_SEEN_SCHEMA)
+    stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("order_id", "first.*")
-        table.write(typed_orders(new.drop("arrived_at")), batch_id)
+        firsts = with_arrival(batch.where(F.col("order_id").isNotNull()), ledger).groupBy("order_id").agg(
+            F.min(F.struct("arrived_at", "file_id", *_LINE_FIELDS)).alias("first"))
+        new = firsts.join(table.read(before=batch_id).select("order_id"), "order_id", "left_anti")
+        table.write(typed_orders(new.select("order_id", "first.*").drop("arrived_at")), batch_id)
 
-    run_stateful(firsts, checkpoint, on_batch, "update")
+    run_available(stream, checkpoint, on_batch)
     return table.read().drop("batch_id")
 
 

@@ -246,3 +246,12 @@ def test_orders_of_a_first_batch_are_found_by_customer_alone(spark, tmp_path):
     found = merge.orders_of(enriched, spark.createDataFrame([("K1",)], "customer_id string"))
     assert [r.order_id for r in found.collect()] == ["A"]
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_seen_order_ids_are_kept_in_the_table_alone(spark, landing, tmp_path):
+    landing.land(1, [("A", "K1", "2024-01-01", "completed", "1.00", "NO")], t(1))
+    landing.land(2, [("A", "K1", "2024-01-01", "refunded", "1.00", "NO")], t(2))
+    out = aggregates.first_seen_orders(spark, landing.root, landing.ledger(), str(tmp_path / "f"), str(tmp_path / "ck"),
+                                       files_per_batch=1)
+    assert [(r.order_id, r.status) for r in out.collect()] == [("A", "completed")]
+    assert not os.path.exists(tmp_path / "ck" / "state")
