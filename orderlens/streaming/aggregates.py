@@ -43,7 +43,6 @@ from orderlens.streaming.landing import (
     ORDER_LINE_SCHEMA,
     landed_lines,
     run_available,
-    run_stateful,
     with_arrival,
 )
 from orderlens.streaming.sinks import BatchAppendTable, KeyedTable, add_counts
@@ -140,20 +139,23 @@ def customer_totals(spark: SparkSession, landing_dir: str, table_root: str, chec
                     drop_invalid_amounts: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Completed lines, exact revenue and last order date per customer id, kept current."""
     table = KeyedTable(spark, table_root, CUSTOMER_TOTALS_SCHEMA, "customer_id")
-    staged = stage_orders(landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch),
-                          drop_invalid_amounts).drop("loaded_at")
+    stream = landed_lines(spark, landing_dir, ORDER_LINE_SCHEMA, files_per_batch=files_per_batch)
     completed = F.col("status") == "completed"
-    totals = staged.groupBy("customer_id").agg(
-        F.count(F.when(completed, F.lit(1))).alias("completed_orders"),
-        F.sum(F.when(completed, exact(F.col("order_amount")))).cast(_MONEY).alias("revenue"),
-        F.max(F.when(F.col("status").isin(*ENRICHED_STATUSES), F.col("order_date"))).alias("last_order_date"),
-    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.where(F.col("completed_orders") > 0), batch_id)
+        partial = materialize(stage_orders(batch, drop_invalid_amounts).groupBy("customer_id").agg(
+            F.count(F.when(completed, F.lit(1))).alias("completed_orders"),
+            F.sum(F.when(completed, exact(F.col("order_amount")))).cast(_MONEY).alias("revenue"),
+            F.max(F.when(F.col("status").isin(*ENRICHED_STATUSES), F.col("order_date"))).alias("last_order_date"),
+        ))
+        totals = table.read(before=batch_id, keys=partial).unionByName(partial).groupBy("customer_id").agg(
+            F.sum("completed_orders").alias("completed_orders"), F.sum("revenue").cast(_MONEY).alias("revenue"),
+            F.max("last_order_date").alias("last_order_date"))
+        table.write(totals, batch_id)
 
-    run_stateful(totals, checkpoint, on_batch, "update")
-    return table.read().select("customer_id", "completed_orders", to_double(F.col("revenue")).alias("revenue"),
+    run_available(stream, checkpoint, on_batch)
+    # Customers with pending lines only are stored for the date those may give later.
+    return table.read().where(F.col("completed_orders") > 0).select("customer_id", "completed_orders", to_double(F.col("revenue")).alias("revenue"),
                                "last_order_date")
 
 

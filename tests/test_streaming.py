@@ -255,3 +255,12 @@ def test_seen_order_ids_are_kept_in_the_table_alone(spark, landing, tmp_path):
                                        files_per_batch=1)
     assert [(r.order_id, r.status) for r in out.collect()] == [("A", "completed")]
     assert not os.path.exists(tmp_path / "ck" / "state")
+
+
+def test_pending_date_counts_once_the_customer_completes_an_order(spark, landing, tmp_path):
+    landing.land(1, [("1", "K1", "2024-01-09", "pending", "1.00", "NO"), ("2", "K2", "2024-01-09", "pending", "1.00", "NO")], t(1))
+    landing.land(2, [("3", "K1", "2024-01-02", "completed", "2.50", "NO")], t(2))
+    out = aggregates.customer_totals(spark, landing.root, str(tmp_path / "c"), str(tmp_path / "ck"), files_per_batch=1)
+    assert [(r.customer_id, r.completed_orders, r.revenue, str(r.last_order_date)) for r in out.collect()] == [
+        ("K1", 1, 2.5, "2024-01-09")]
+    assert not os.path.exists(tmp_path / "ck" / "state")
