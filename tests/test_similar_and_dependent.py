@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from orderlens import jobs
+from orderlens.operators import dependencies
 from orderlens.operators.dependencies import column_dependencies
 from orderlens.operators.similar import similar_texts
 from orderlens.plans.customer_master import write_customer_master
@@ -117,6 +118,18 @@ def test_dependencies_equal_brute_force(spark, max_error):
     assert column_dependencies(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lines_per_value", [0, 25, 2_000_000])
+def test_only_sets_of_frequent_values_are_counted_apart(spark, monkeypatch, lines_per_value):
+    asked, count = [], dependencies._lines_kept
+    monkeypatch.setattr(dependencies, "LINES_PER_VALUE", lines_per_value)
+    monkeypatch.setattr(dependencies, "_lines_kept", lambda table, rules: asked.extend(rules) or count(table, rules))
+    rows = [(i, i % 40, "ab"[i % 7 == 0], i % 3) for i in range(80)]
+    found = column_dependencies(spark.createDataFrame(rows, "a INT, b INT, c STRING, d INT"), 0.1)
+    assert sorted(map(tuple, found.collect())) == brute_force_dependencies(rows, ["a", "b", "c", "d"], 0.1)
+    # Columns a and b have no frequent value: sets with one of them need no count of their own.
+    assert lines_per_value == 0 or not any(determinant & {0, 1} for determinant, _ in asked)
+
+
 def test_raw_tables_have_rules(spark):
     rules = {(r.table_name, r.determinant, r.dependent) for r in jobs.column_dependencies(spark, data_dir("sf0.001")).collect()}
     assert ("raw_orders", "file_id,order_id", "customer_id") in rules or ("raw_orders", "order_id", "customer_id") in rules
