@@ -1,8 +1,12 @@
 """A customer holding a third of all orders gives the same results on every join path."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import customer_summary, enrich_orders, stage_customers, stage_orders
+from orderlens.plans import approximate
 from tests.conftest import rows_of
 
 
@@ -58,3 +62,19 @@ def test_skew_split_join_matches_broadcast_join(spark):
     assert "SortMergeJoin" in plan
     hot = [r for r in broadcast if r[0] == "H"]
     assert hot and hot[0][4] == 10_000 - 2_000  # every third order, less the pending fifth of those
+
+
+@pytest.mark.parametrize("report", [
+    approximate.sample_orders_by_tier,
+])
+def test_joined_rows_are_dealt_out_again_before_grouping(spark, report):
+    # Only then can Spark split a customer with very many orders over several tasks in the join.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders, customers = _inputs(spark)
+        plan = report(enrich_orders(stage_orders(orders), stage_customers(customers)))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    after_join, joined, _ = plan.partition("SortMergeJoin")
+    assert joined and re.search(r"Exchange hashpartitioning\((\w+#\w+, )*customer_id#", after_join)
