@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import customer_summary, enrich_orders, stage_customers, stage_orders
-from orderlens.plans import approximate
+from orderlens.plans import analytics, approximate
 from tests.conftest import rows_of
 
 
@@ -66,6 +66,7 @@ def test_skew_split_join_matches_broadcast_join(spark):
 
 @pytest.mark.parametrize("report", [
     approximate.sample_orders_by_tier,
+    analytics.running_revenue,
 ])
 def test_joined_rows_are_dealt_out_again_before_grouping(spark, report):
     # Only then can Spark split a customer with very many orders over several tasks in the join.
