@@ -68,6 +68,7 @@ def test_skew_split_join_matches_broadcast_join(spark):
     approximate.sample_orders_by_tier,
     analytics.running_revenue,
     analytics.cohort_revenue_curve,
+    analytics.order_gaps,
 ])
 def test_joined_rows_are_dealt_out_again_before_grouping(spark, report):
     # Only then can Spark split a customer with very many orders over several tasks in the join.
