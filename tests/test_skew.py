@@ -70,6 +70,7 @@ def test_skew_split_join_matches_broadcast_join(spark):
     analytics.cohort_revenue_curve,
     analytics.order_gaps,
     analytics.daily_revenue,
+    customer_summary,
 ])
 def test_joined_rows_are_dealt_out_again_before_grouping(spark, report):
     # Only then can Spark split a customer with very many orders over several tasks in the join.
