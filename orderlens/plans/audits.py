@@ -116,7 +116,8 @@ def unparseable_values(raw_orders: DataFrame) -> DataFrame:
 def orphan_orders(stg_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Completed and pending staged lines whose customer id names no customer line."""
     kept = stg_orders.where(F.col("status").isin(*ENRICHED_STATUSES) & F.col("customer_id").isNotNull())
-    known = raw_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    # Repeated ids are left in: Spark splits a customer with very many orders only between plain inputs of a join.
+    known = raw_customers.select("customer_id").where(F.col("customer_id").isNotNull())
     cols = [c for c in STAGED_NO_STAMP if c in stg_orders.columns]
     return kept.join(known, "customer_id", "left_anti").select(*cols)
 

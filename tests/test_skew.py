@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import customer_summary, enrich_orders, stage_customers, stage_orders
-from orderlens.plans import analytics, approximate
+from orderlens.plans import analytics, approximate, audits
 from tests.conftest import rows_of
 
 
@@ -83,3 +83,11 @@ def test_joined_rows_are_dealt_out_again_before_grouping(spark, report):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     after_join, joined, _ = plan.partition("SortMergeJoin")
     assert joined and re.search(r"Exchange hashpartitioning\((\w+#\w+, )*customer_id#", after_join)
+
+
+def test_orphan_orders_join_plain_inputs(spark):
+    orders, customers = _inputs(spark)
+    orphans = audits.orphan_orders(stage_orders(orders), customers.union(customers).where("customer_id != 'H'"))
+    assert orphans.count() == 10_000
+    # Grouping one side first would keep Spark from splitting customer H.
+    assert "Aggregate" not in orphans._jdf.queryExecution().executedPlan().toString()
