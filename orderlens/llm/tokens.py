@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distinct words remembered per Python worker before the least recently used half goes.
 CACHED_WORDS = 1 << 18
@@ -15,6 +17,9 @@ CACHED_WORDS = 1 << 18
 SEPARATOR = "\x01"
 WORDS_PER_TEXT = 2000
 PUNCTUATION = string.punctuation.encode()
+LAST_LATIN = "\u017f"
+# Byte-level tokenizers write the bytes that are no visible Latin-1 character as characters from U+0100 on, in order.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class TextEncoder:
@@ -35,31 +40,42 @@ class TextEncoder:
         self._separator = self._ids([SEPARATOR])[0]
         self._by_word = whole == b"".join(parts) and len(self._separator) == 4
         # Whether case is folded and a word of plain letters goes to the model as it stands.
-        self._plain = self._ids(["The Cat.,"])[0] == b"".join([*map(self._letters, ("the", "cat")), *self._ids([".,"])])
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self._plain = self._ids(["The \u00c0\u00c9\u00ed.,"])[0] == b"".join([*map(self._letters, ("the", "\u00e0\u00e9\u00ed")), *self._ids([".,"])])
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _letters(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        """The ids of a lower-case word of letters, whose bytes the model sees as characters."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([self._id_bytes[t.id] for t in self.tokenizer.model.tokenize(word)])
 
     def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each word; plain ones are cut by the model alone, the others many to a text."""
         if not self._plain:
             return self._joined_ids(words)
         found, others, known = {}, [], {}
+        recent, older = self._recent, self._older
         for word in words:
             letters = word.rstrip(PUNCTUATION)
-            if letters.isalpha():
-                low, marks = letters.lower(), word[len(letters):]
-                if low not in known:
-                    known[low] = self._letters(low.decode())
+            low = letters.decode().lower()
+            # Latin letters keep their form when normalized, and those that are not one letter in lower case fail the test.
+            if not low.isalpha() or not letters.isascii() and max(low) > LAST_LATIN:
+                others.append(word)
+                continue
+            ids = known.get(low)
+            if ids is None:
+                key = low.encode()
+                known[low] = ids = recent.get(key) or older.get(key) or self._letters(low)
+            if len(letters) < len(word):
+                marks = word[len(letters):]
                 if marks not in known:
                     known[marks] = self._ids([marks.decode()])[0]
-                found[word] = known[low] + known[marks]
-            else:
-                others.append(word)
+                ids += known[marks]
+            found[word] = ids
         return found | self._joined_ids(others)
 
     def _joined_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -77,15 +93,21 @@ class TextEncoder:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if not self._by_word:
             return self._ids(texts)
-        # bytes.split() breaks at ASCII white space alone.
-        split = [t.encode().split() for t in texts]
+        # Only ASCII white space separates words here.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._recent) > CACHED_WORDS:
             self._recent, self._older = {}, self._recent
         recent, older = self._recent, self._older
-        new = [w for w in set().union(*split) if w not in recent]
+        new = [w for w in words if w not in recent]
         recent.update((w, older[w]) for w in new if w in older)
         recent.update(self._word_ids([w for w in new if w not in older]))
-        return [b"".join(map(recent.__getitem__, words)) for words in split]
+        # Taking the ids of each word in turn lays them end to end.
+        taken = pa.array(map(recent.__getitem__, words), pa.large_binary(), size=len(words)).take(places.indices)
+        starts = np.frombuffer(taken.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        ids = memoryview(taken.buffers()[2] or b"")
+        return [bytes(ids[a:b]) for a, b in zip(starts, starts[1:])]
 
 
 @lru_cache(maxsize=2)

@@ -41,6 +41,20 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
             assert np.frombuffer(got, "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_accented_words_are_cut_by_the_model_alone(monkeypatch):
+    encoder = TextEncoder(PATH)
+    texts = [" Ça été où, GROSS groß... Ÿ ", "", "Été\tété!"]
+    want = [TOKENIZER.encode(t, add_special_tokens=False).ids for t in texts]
+    seen = []
+    joined = encoder._joined_ids
+    monkeypatch.setattr(encoder, "_joined_ids", lambda words: seen.extend(w for w in words if w) or joined(words))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    assert seen == []
+    # A caron that joins the small letter only, and a capital that is two characters in lower case.
+    odd = ["J\u030c j\u030c \u0130 \u0130a"]
+    assert np.frombuffer(encoder.encode(odd)[0], "<u4").tolist() == TOKENIZER.encode(odd[0], add_special_tokens=False).ids
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 2000), min_size=1, max_size=1500))
 def test_levels_round_trip_and_give_single_tokens(ids):
