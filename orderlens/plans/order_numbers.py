@@ -9,7 +9,7 @@ from orderlens.functions import exact_sum, to_double
 from orderlens.functions.text import strip_white_space
 from orderlens.plans.audits import ORDER_VERSION_ORDER, with_arrival
 from orderlens.plans.staging import typed_orders, typed_orders_sql
-from orderlens.sources.tables import CatalogTableStore, TableStore
+from orderlens.sources.tables import CatalogTableStore, TableStore, materialize
 
 
 def reused_order_numbers(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -21,11 +21,12 @@ def reused_order_numbers(raw_orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     customer = F.upper(strip_white_space(F.col("customer_id")))
     lines = with_arrival(raw_orders.where(F.col("order_id").isNotNull()), ledger).withColumn("customer", customer)
-    orders = lines.groupBy("order_id", "customer").agg(
-        F.max(F.struct(*ORDER_VERSION_ORDER)).alias("latest"), F.count(F.lit(1)).alias("lines"))
-    numbers = orders.groupBy("order_id").agg(
-        F.max("latest").alias("kept"), F.min("customer").alias("first"), F.max("customer").alias("last")) \
-        .where(F.col("first") != F.col("last")) \
+    # Most numbers have one customer, which is told from two short columns; only the lines of the others go on.
+    shared = lines.groupBy("order_id").agg(F.min("customer").alias("first"), F.max("customer").alias("last")) \
+        .where(F.col("first") != F.col("last"))
+    orders = materialize(lines.join(shared, "order_id", "left_semi").groupBy("order_id", "customer").agg(
+        F.max(F.struct(*ORDER_VERSION_ORDER)).alias("latest"), F.count(F.lit(1)).alias("lines")))
+    numbers = orders.groupBy("order_id").agg(F.max("latest").alias("kept")) \
         .select("order_id", F.upper(strip_white_space(F.col("kept.customer_id"))).alias("kept_customer"))
     reused = orders.where(F.col("customer").isNotNull()).join(numbers, "order_id") \
         .withColumn("lost", ~F.col("customer").eqNullSafe(F.col("kept_customer")))

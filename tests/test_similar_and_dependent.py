@@ -88,6 +88,16 @@ def test_orders_hidden_by_another_with_their_number(spark):
     assert tuple(lost_revenue(got).first()) == (3, 6.3)
 
 
+def test_numbers_of_one_customer_are_left_out_before_orders_are_compared(spark):
+    lines = spark.range(200).selectExpr(
+        "CAST(id % 199 AS STRING) AS order_id", "CAST(id AS STRING) AS customer_id", "'2024-01-01' AS order_date",
+        "'completed' AS status", "'5' AS amount_usd", "'US' AS country_code", "1L AS file_id")
+    got = reused_order_numbers(lines, ledger(spark))
+    # What is compared are stored orders, not the lines again.
+    assert "Range" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.order_id, r.customer, r.lost) for r in got.collect()) == [("0", "0", True), ("0", "199", False)]
+
+
 def brute_force_dependencies(rows, names, max_error):
     found = {}
     for size in range(len(names)):
