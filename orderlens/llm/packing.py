@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import running_totals, stored_table
-from orderlens.llm.tokens import encoder
+from orderlens.llm.tokens import ENCODED_BYTES, encoder
 from orderlens.llm.words import text_or_empty, text_slices
 from orderlens.sources.tables import materialize
 
@@ -68,7 +68,7 @@ def source_quanta(docs: DataFrame, tokenizer_path: str, end_id: int, quantum: in
             return pa.RecordBatch.from_arrays(columns, schema=QUANTUM_SCHEMA)
 
         for batch in batches:
-            for slice_ in text_slices(batch, "text"):
+            for slice_ in text_slices(batch, "text", ENCODED_BYTES):
                 part = slice_.column("part")[0].as_py()
                 encoded = encoder(tokenizer_path).encode(slice_.column("text").to_pylist())
                 for doc_id, source, ids in zip(slice_.column("doc_id").to_pylist(), slice_.column("source").to_pylist(), encoded):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tokens import encoder
+from orderlens.llm.tokens import ENCODED_BYTES, encoder
 from orderlens.llm.words import text_or_empty, text_slices
 
 # Bits of each level, lowest first.  Frequent tokens have small ids and stay on
@@ -127,7 +127,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }], schema=SEGMENT_SCHEMA)
 
         for batch in batches:
-            for piece in text_slices(batch, "text"):
+            for piece in text_slices(batch, "text", ENCODED_BYTES):
                 part = piece.column("part")[0].as_py()
                 encoded = encoder(tokenizer_path).encode(piece.column("text").to_pylist())
                 for doc_id, tokens in zip(piece.column("id").to_pylist(), encoded):

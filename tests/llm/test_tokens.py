@@ -55,6 +55,14 @@ def test_accented_words_are_cut_by_the_model_alone(monkeypatch):
     assert np.frombuffer(encoder.encode(odd)[0], "<u4").tolist() == TOKENIZER.encode(odd[0], add_special_tokens=False).ids
 
 
+def test_a_known_word_is_not_cut_again_for_its_case_or_punctuation(monkeypatch):
+    encoder = TextEncoder(PATH)
+    encoder.encode(["Gestrandet, Été!"])
+    monkeypatch.setattr(encoder, "_letters", lambda word: pytest.fail(f"{word} was cut again"))
+    text = "GESTRANDET gestrandet... été"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 2000), min_size=1, max_size=1500))
 def test_levels_round_trip_and_give_single_tokens(ids):
