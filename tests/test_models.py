@@ -48,6 +48,9 @@ def test_anomaly_model_flags_planted_amounts(spark):
     scored = models.amount_anomaly_model(stage_orders(raw))
     flagged = {r.order_id for r in scored.where("is_anomaly").collect()}
     assert flagged == {"900", "901"}
+    # Every pass reads the stored amounts, none stages the raw lines again.
+    files = scored.inputFiles()
+    assert files and all("/order-amounts-" in f for f in files)
 
 
 def test_anomaly_model_keeps_every_order_with_an_amount(spark):
